@@ -110,11 +110,9 @@ def anti_join_not_in(df: DataFrame, col: str, sub: DataFrame, sub_col: str) -> D
     ``left_anti`` join against the distinct values.
     """
     values = sub.select(F.col(sub_col).alias("_v")).distinct()
-    has_null = (values.agg(F.max(F.col("_v").isNull().cast("int")).alias("_has_null"))
-                .select(F.lit(1).alias("_one"), "_has_null"))
+    has_null = sub.where(F.col(sub_col).isNull()).select(F.lit(1)).exists()
     kept = df.where(F.col(col).isNotNull()).join(values, F.col(col) == F.col("_v"), "left_anti")
-    flagged = kept.withColumn("_one", F.lit(1)).join(F.broadcast(has_null), "_one")
-    return flagged.where(F.coalesce(F.col("_has_null"), F.lit(0)) == 0).drop("_one", "_has_null")
+    return kept.where(~has_null)
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
@@ -129,7 +127,6 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
 def rows_equal_to_max(df: DataFrame, measure: str) -> DataFrame:
     """Rows whose ``measure`` equals the overall maximum; ties are all kept.
 
-    The maximum is a one-row aggregate, so broadcasting it is bounded.
+    The maximum is a scalar subquery: one partial aggregate per task, one value.
     """
-    top = df.agg(F.max(measure).alias("_top"))
-    return df.join(F.broadcast(top), F.col(measure) == F.col("_top")).drop("_top")
+    return df.where(F.col(measure) == df.agg(F.max(measure)).scalar())

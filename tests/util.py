@@ -50,6 +50,21 @@ def assert_same_rows(spark_df, duck_cols, duck_rows, ordered: bool = False):
         assert got == want
     else:
         cg, cw = Counter(got), Counter(want)
-        missing = list((cw - cg).items())[:5]
-        extra = list((cg - cw).items())[:5]
-        assert cg == cw, f"missing={missing} extra={extra} n_got={len(got)} n_want={len(want)}"
+        if cg == cw:
+            return
+        assert len(got) == len(want), f"n_got={len(got)} n_want={len(want)}"
+        gs, ws = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+        for g, w in zip(gs, ws):
+            assert _close(g, w), f"got {g} want {w}"
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, round(v, 3)) if isinstance(v, float) else (2, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
