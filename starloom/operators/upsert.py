@@ -2,39 +2,38 @@
 
 Parquet has no MERGE, so each load is a pure function of ``(target, batch)``
 that returns the new table; the caller writes it to a new location.  Order
-comes from explicit columns, never from file or row order, which a DataFrame
-does not have.
+comes from explicit columns of the batch, never from file or row order, which
+a DataFrame does not have.  Order columns that are not key columns are used
+for ordering only and are left out of the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.relational import pick_per_key
 
 
-def _cols(order: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order]
+def _result_columns(batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[str]:
+    return [c for c in batch.columns if c in key or c not in order]
 
 
 def insert_ignore(
     target: DataFrame | None,
     batch: DataFrame,
     key: Sequence[str],
-    order: Sequence[str | Column],
+    order: Sequence[str],
 ) -> DataFrame:
     """``INSERT ... ON CONFLICT (key) DO NOTHING``: add unseen keys; the first write wins.
 
     Within the batch, the first row per key in ``order`` is the one inserted.
-    ``order`` columns are used for ordering only and are not part of the result.
     """
-    cols = [c for c in batch.columns]
+    cols = _result_columns(batch, key, order)
     values = [c for c in cols if c not in key]
-    first = pick_per_key(batch.withColumns({f"_o{i}": c for i, c in enumerate(_cols(order))}),
-                         key, values, [f"_o{i}" for i in range(len(order))], latest=False)
+    first = pick_per_key(batch, key, values, order, latest=False) if values else batch.select(*key).distinct()
     first = first.select(*cols)
     if target is None:
         return first
@@ -47,7 +46,7 @@ def upsert_columns(
     batch: DataFrame,
     key: Sequence[str],
     update: Sequence[str],
-    order: Sequence[str | Column],
+    order: Sequence[str],
 ) -> DataFrame:
     """``INSERT ... ON CONFLICT (key) DO UPDATE SET update``.
 
@@ -56,18 +55,16 @@ def upsert_columns(
     the other columns keep their first write (the target's, if the key was
     already there).
     """
-    cols = list(batch.columns)
+    cols = _result_columns(batch, key, order)
     keep = [c for c in cols if c not in key and c not in update]
-    ordered = batch.withColumns({f"_o{i}": c for i, c in enumerate(_cols(order))})
-    okeys = [f"_o{i}" for i in range(len(order))]
-    first = pick_per_key(ordered, key, keep, okeys, latest=False) if keep else ordered.select(*key).distinct()
-    last = pick_per_key(ordered, key, list(update), okeys, latest=True)
+    last = pick_per_key(batch, key, list(update), order, latest=True)
+    first = pick_per_key(batch, key, keep, order, latest=False) if keep else batch.select(*key).distinct()
     incoming = first.join(last, list(key)).select(*cols)
     if target is None:
         return incoming
     t = target.select(*cols)
     kept_old = t.join(incoming.select(*key), list(key), "left_anti")
-    updated = (t.select(*key, *keep).join(incoming.select(*key, *update), list(key)))
+    updated = t.select(*key, *keep).join(incoming.select(*key, *update), list(key))
     fresh = incoming.join(t.select(*key), list(key), "left_anti")
     return kept_old.unionByName(updated.select(*cols)).unionByName(fresh)
 
@@ -76,20 +73,19 @@ def upsert_last_write(
     target: DataFrame | None,
     batch: DataFrame,
     key: Sequence[str],
-    order: Sequence[str | Column],
+    order: Sequence[str],
 ) -> DataFrame:
     """A row with the same key replaces the earlier one (last write in ``order`` wins).
 
-    Target rows count as written before the batch.
+    Target rows count as written before every batch row.
     """
-    cols = list(batch.columns)
+    cols = _result_columns(batch, key, order)
     values = [c for c in cols if c not in key]
-    ordered = batch.withColumns({f"_o{i}": c for i, c in enumerate(_cols(order))})
-    okeys = [f"_o{i}" for i in range(len(order))]
+    staged = batch.withColumn("_gen", F.lit(1))
     if target is not None:
-        lit_first = [F.lit(None).cast(t) for t in [ordered.schema[k].dataType for k in okeys]]
-        old = target.select(*cols).withColumn("_gen", F.lit(0)).withColumns(
-            {k: v for k, v in zip(okeys, lit_first)})
-        ordered = old.unionByName(ordered.withColumn("_gen", F.lit(1)))
-        okeys = ["_gen", *okeys]
-    return pick_per_key(ordered, key, values, okeys, latest=True).select(*cols)
+        old = target.select(*cols).withColumn("_gen", F.lit(0))
+        for c in order:
+            if c not in cols:
+                old = old.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
+        staged = old.unionByName(staged)
+    return pick_per_key(staged, key, values, ["_gen", *order], latest=True).select(*cols)

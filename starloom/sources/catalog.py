@@ -55,3 +55,26 @@ def sql_over_view(df: DataFrame, name: str, query: str) -> DataFrame:
     """Name a DataFrame as a temporary view and run SQL over it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(query)
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The table if the catalog has it, else None."""
+    return spark.table(table) if spark.catalog.tableExists(table) else None
+
+
+def swap_table(spark: SparkSession, table: str, df: DataFrame, root: str, version: str) -> DataFrame:
+    """Write ``df`` to a new folder and repoint ``table`` at it.
+
+    Parquet cannot be overwritten from itself, so a keyed load that reads the
+    current table writes its result to ``{root}/{table}/{version}`` and the
+    catalog entry is moved there; readers see the old or the new version,
+    never a half-written one.
+    """
+    location = f"{root.rstrip('/')}/{table.split('.')[-1]}/{version}"
+    df.write.mode("errorifexists").parquet(location)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+    return spark.table(table)

@@ -98,6 +98,21 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
     writer.parquet(path)
 
 
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], files_per_partition: int = 4,
+                      mode: str = "overwrite", dynamic: bool = False, salt_cols: Sequence[str] = ()) -> None:
+    """Write Parquet partitioned by columns, with a bounded number of files per folder.
+
+    Rows are shuffled on the partition columns plus a hash salt taking
+    ``files_per_partition`` values (of ``salt_cols``, or of the whole row), so
+    one hot partition value is written by several tasks instead of one, and
+    a folder never collects one small file from every input task.
+    """
+    salt_src = [F.col(c) for c in (salt_cols or df.columns)]
+    salt = F.pmod(F.xxhash64(*salt_src), F.lit(files_per_partition))
+    shaped = df.repartition(*[F.col(c) for c in partition_by], salt)
+    write_parquet(shaped, path, partition_by=partition_by, mode=mode, dynamic=dynamic)
+
+
 def read_parquet(spark: SparkSession, path: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Read Parquet back, discovering ``key=value`` partition folders."""
     reader = spark.read if schema is None else spark.read.schema(schema)
