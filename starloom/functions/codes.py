@@ -50,11 +50,11 @@ def round_cents(col: str | Column, precision: int = 18) -> Column:
 
 def truncate_to_int(col: str | Column) -> Column:
     """A double truncated toward zero to an integer; NULL stays NULL, junk becomes NULL."""
-    d = F.try_cast(_c(col).cast("string"), "double")
+    d = _c(col).cast("string").try_cast("double")
     return F.when(d.between(-2147483648.0, 2147483647.0), d.cast("long").cast("int"))
 
 
 def truncate_to_long(col: str | Column) -> Column:
     """A double truncated toward zero to a long; NULL stays NULL, junk becomes NULL."""
-    d = F.try_cast(_c(col).cast("string"), "double")
+    d = _c(col).cast("string").try_cast("double")
     return F.when(d.between(-9.2e18, 9.2e18), d.cast("long"))

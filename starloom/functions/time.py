@@ -81,7 +81,7 @@ def sas_date(col: str | Column) -> Column:
     The day count is cast through double and truncated, so '20566.0' and
     20566.7 both decode to 2016-04-22.
     """
-    days = F.try_cast(_c(col).cast("string"), "double")
+    days = _c(col).cast("string").try_cast("double")
     ok = days.between(F.lit(-715_509.0), F.lit(2_936_549.999))
     return F.when(ok, F.date_add(F.lit(SAS_EPOCH).cast("date"), days.cast("long").cast("int")))
 

@@ -41,7 +41,7 @@ def access_log_fields(col: str | Column) -> dict[str, Column]:
         "method": _group(line, 6),
         "endpoint": _group(line, 7),
         "protocol": F.when(protocol != "", protocol),
-        "response_code": F.try_cast(_group(line, 9), "int"),
-        "content_size": F.when(size == "-", F.lit(0).cast("long")).otherwise(F.try_cast(size, "long")),
-        "parsed": matched & date_time.isNotNull() & (F.try_cast(size, "long").isNotNull() | (size == "-")),
+        "response_code": _group(line, 9).try_cast("int"),
+        "content_size": F.when(size == "-", F.lit(0).cast("long")).otherwise(size.try_cast("long")),
+        "parsed": matched & date_time.isNotNull() & (size.try_cast("long").isNotNull() | (size == "-")),
     }

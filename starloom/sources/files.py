@@ -48,7 +48,7 @@ def read_json_mapped(lines: DataFrame, value_col: str, paths: dict[str, str], sc
     cols = []
     for field in schema.fields:
         raw = F.get_json_object(F.col(value_col), paths.get(field.name, f"$.{field.name}"))
-        cols.append(F.try_cast(raw, field.dataType).alias(field.name))
+        cols.append(raw.try_cast(field.dataType).alias(field.name))
     return lines.select(*cols)
 
 
