@@ -130,3 +130,13 @@ def rows_equal_to_max(df: DataFrame, measure: str) -> DataFrame:
     The maximum is a scalar subquery: one partial aggregate per task, one value.
     """
     return df.where(F.col(measure) == df.agg(F.max(measure)).scalar())
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Hint a broadcast only after checking the side's size; otherwise leave the join to the planner.
+
+    Counting a dimension is one cheap aggregate.  Beyond ``max_rows`` the
+    side is joined by a shuffle (or by AQE's own runtime choice), so a
+    dimension that grows with the data never overwhelms executors.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
