@@ -27,7 +27,7 @@ def dense_index(
     name: str,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Number the distinct values of ``order`` 1, 2, ... in ascending (byte) order.
+    """Number the distinct values of ``order`` 1, 2, ... in ascending (byte) order, NULL last.
 
     A global ``dense_rank`` sorts everything in one task.  Here the distinct
     values are range-partitioned, numbered inside each range, and shifted by
@@ -36,14 +36,15 @@ def dense_index(
     """
     values = df.select(*order).distinct()
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = values.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ordering = [F.col(c).asc_nulls_last() for c in order]
+    ranged = values.repartitionByRange(n, *ordering).withColumn("_part", F.spark_partition_id())
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"),
     )
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*ordering))
     numbered = ranged.withColumn("_local", local)
     out = numbered.join(F.broadcast(offsets), "_part").select(
         *order, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int").alias(name)

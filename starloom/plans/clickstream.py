@@ -122,7 +122,10 @@ def build_cohort_conversion(log: DataFrame, months: int = 3) -> DataFrame:
         F.min(F.when(F.col("page") == CANCEL_PAGE, F.col("ts"))).alias("cancel"))
     start = epoch_ms_to_timestamp("start")
     end = start + F.make_interval(F.lit(0), F.lit(months))
-    within = lambda c: F.coalesce(epoch_ms_to_timestamp(c) < end, F.lit(False))
+
+    def within(c: str) -> F.Column:
+        return F.coalesce(epoch_ms_to_timestamp(c) < end, F.lit(False))
+
     flagged = per_user.select(
         F.trunc(F.to_date(start), "month").alias("cohort"),
         within("upgrade").cast("int").alias("up"), within("cancel").cast("int").alias("cancel"))

@@ -28,12 +28,12 @@ def to_2nf(rows: DataFrame, key: str, header_cols: Sequence[str], item: str,
            number: str) -> tuple[DataFrame, DataFrame]:
     """``(header, detail)``: one header row per key; detail rows numbered 1, 2, ... per key.
 
-    Items are numbered in byte order of ``item``; equal items get consecutive
+    Items are numbered in byte order of ``item``, NULL last; equal items get consecutive
     numbers.  The numbering window is partitioned by the key, so a key's rows
     are numbered in one task.
     """
     header = rows.select(key, *header_cols).distinct()
-    w = Window.partitionBy(key).orderBy(F.col(item).asc())
+    w = Window.partitionBy(key).orderBy(F.col(item).asc_nulls_last())
     detail = rows.select(key, item).withColumn(number, F.row_number().over(w).cast("int"))
     return header, detail.select(key, number, item)
 
@@ -45,10 +45,11 @@ def to_3nf(header: DataFrame, attr: str, id_col: str) -> tuple[DataFrame, DataFr
     Numbering is distributed (ranges numbered in parallel and offset), and
     the lookup joins back with a broadcast only when it is small.
     """
-    lookup = dense_index(header, [attr], id_col).select(id_col, attr)
+    lookup = dense_index(header, [attr], id_col).select(id_col, F.col(attr).alias("_value"))
     cols = [id_col if c == attr else c for c in header.columns]
-    rewritten = header.join(broadcast_if_small(lookup), attr).select(*cols)
-    return lookup, rewritten
+    small = broadcast_if_small(lookup)
+    rewritten = header.join(small, header[attr].eqNullSafe(small["_value"])).select(*cols)
+    return lookup.withColumnRenamed("_value", attr), rewritten
 
 
 def from_3nf(header: DataFrame, lookup: DataFrame, attr: str, id_col: str) -> DataFrame:

@@ -76,7 +76,8 @@ def build_fact_sales(kept: DataFrame) -> DataFrame:
 
 def build_dim_date(fact: DataFrame) -> DataFrame:
     """One row per payment date of the fact, with its calendar parts."""
-    days = fact.select("date_key").distinct().withColumn("date", date_key_to_date("date_key"))
+    days = (fact.where(F.col("date_key").isNotNull()).select("date_key").distinct()
+            .withColumn("date", date_key_to_date("date_key")))
     return days.select(
         "date_key", "date", F.year("date").cast("int").alias("year"), F.quarter("date").cast("int").alias("quarter"),
         F.month("date").cast("int").alias("month"), F.dayofmonth("date").cast("int").alias("day"),
@@ -138,28 +139,28 @@ def cuboid(fact: DataFrame, dim_movie: DataFrame, dim_customer: DataFrame, place
     if where is not None:
         cells = cells.where(where)
     grouped = cells.groupBy("day", "rating", place).agg(F.sum("revenue").alias("revenue"))
-    return _revenue(top_k(grouped, k, [F.col("revenue").desc(), F.col("day").asc(), F.col("rating").asc(),
-                                       F.col(place).asc()]).select("day", "rating", place, "revenue"))
+    return _revenue(top_k(grouped, k, [F.col("revenue").desc_nulls_first(), F.col("day").asc_nulls_last(), F.col("rating").asc_nulls_last(),
+                                       F.col(place).asc_nulls_last()]).select("day", "rating", place, "revenue"))
 
 
 def top_titles(fact: DataFrame, dim_movie: DataFrame, k: int = 10) -> DataFrame:
     cells = sales_cells(fact, dim_movie, None, ["title"])
     grouped = cells.groupBy("title").agg(F.sum("revenue").alias("revenue"))
-    return _revenue(top_k(grouped, k, [F.col("revenue").desc(), F.col("title").asc()]))
+    return _revenue(top_k(grouped, k, [F.col("revenue").desc_nulls_first(), F.col("title").asc_nulls_last()]))
 
 
 def top_cities(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> DataFrame:
     cells = sales_cells(fact, None, dim_customer, (), ["city"])
     grouped = cells.groupBy("city").agg(F.sum("revenue").alias("revenue"))
-    return _revenue(top_k(grouped, k, [F.col("revenue").desc(), F.col("city").asc()]))
+    return _revenue(top_k(grouped, k, [F.col("revenue").desc_nulls_first(), F.col("city").asc_nulls_last()]))
 
 
 def revenue_title_city_month(fact: DataFrame, dim_movie: DataFrame, dim_customer: DataFrame,
                              k: int = 10) -> DataFrame:
     cells = sales_cells(fact, dim_movie, dim_customer, ["title"], ["city"], ["month"])
     grouped = cells.groupBy("title", "city", "month").agg(F.sum("revenue").alias("revenue"))
-    return _revenue(top_k(grouped, k, [F.col("month").asc(), F.col("revenue").desc(), F.col("title").asc(),
-                                       F.col("city").asc()]))
+    return _revenue(top_k(grouped, k, [F.col("month").asc_nulls_last(), F.col("revenue").desc_nulls_first(), F.col("title").asc_nulls_last(),
+                                       F.col("city").asc_nulls_last()]))
 
 
 def _month_country(fact: DataFrame, dim_customer: DataFrame, with_year: bool = False) -> DataFrame:

@@ -15,22 +15,27 @@ from starloom.sources.files import read_csv_exact, write_csv, write_parquet
 
 REVIEW_COLUMNS = ("customer_id", "review_date", "product_id", "product_title", "product_group",
                   "similar_product_ids")
-_ELEMENT = r'"((?:[^"\\]|\\.)*)"'
+_ELEMENT = r'"(?:[^"\\]|\\.)*"|NULL'
 
 
 def encode_array(col: str | Column) -> Column:
     """``array<string>`` to an array literal; NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    quoted = F.transform(c, lambda e: F.concat(
-        F.lit('"'), F.regexp_replace(F.regexp_replace(e, r"\\", r"\\\\"), '"', r'\\"'), F.lit('"')))
+    quoted = F.transform(c, lambda e: F.coalesce(F.concat(
+        F.lit('"'), F.regexp_replace(F.regexp_replace(e, r"\\", r"\\\\"), '"', r'\\"'), F.lit('"')), F.lit("NULL")))
     return F.when(c.isNotNull(), F.concat(F.lit("{"), F.array_join(quoted, ","), F.lit("}")))
 
 
 def decode_array(col: str | Column) -> Column:
     """Inverse of :func:`encode_array`."""
     c = F.col(col) if isinstance(col, str) else col
-    elements = F.regexp_extract_all(c, F.lit(_ELEMENT), 1)
-    return F.when(c.isNotNull(), F.transform(elements, lambda e: F.regexp_replace(e, r"\\(.)", "$1")))
+    elements = F.regexp_extract_all(c, F.lit(_ELEMENT), 0)
+
+    def unquote(e: Column) -> Column:
+        inner = F.regexp_extract(e, r'(?s)^"(.*)"$', 1)
+        return F.when(e != "NULL", F.regexp_replace(inner, r"(?s)\\(.)", "$1"))
+
+    return F.when(c.isNotNull(), F.transform(elements, unquote))
 
 
 def to_columnar(spark: SparkSession, reviews: DataFrame, root: str, codec: str = "zstd") -> DataFrame:
