@@ -314,3 +314,24 @@ LOOKUP_MATCH_RATE_SQL = (
     "SELECT count(*) AS plays, count(song_id) AS with_song, count(artist_id) AS with_artist FROM ("
     + FACT_WITHOUT_ID_SQL + ")"
 )
+
+# Every exact catalog match of each play, times in whole seconds, without the open-valued id.
+FACT_EXACT_ALL_WITHOUT_ID_SQL = """
+WITH p AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'),
+c AS (SELECT DISTINCT * FROM song_catalog)
+SELECT date_trunc('second', epoch_ms(p.ts)) AS start_time, p.userId AS user_id, p.level, c.song_id, c.artist_id,
+       p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
+       CAST(year(epoch_ms(p.ts)) AS INT) AS year, CAST(month(epoch_ms(p.ts)) AS INT) AS month
+FROM p LEFT JOIN c ON p.song = c.title AND p.artist = c.artist_name AND p.length = c.duration
+"""
+
+# Title and artist name matched independently, without the open-valued id.
+FACT_BY_NAME_WITHOUT_ID_SQL = """
+WITH p AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'),
+s AS (SELECT DISTINCT song_id, title FROM song_catalog),
+a AS (SELECT DISTINCT artist_id, artist_name FROM song_catalog)
+SELECT epoch_ms(p.ts) AS start_time, p.userId AS user_id, p.level, s.song_id, a.artist_id,
+       p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
+       CAST(year(epoch_ms(p.ts)) AS INT) AS year, CAST(month(epoch_ms(p.ts)) AS INT) AS month
+FROM p LEFT JOIN s ON p.song = s.title LEFT JOIN a ON p.artist = a.artist_name
+"""
