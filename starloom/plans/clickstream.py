@@ -159,6 +159,15 @@ def build_log_time_span(log: DataFrame) -> DataFrame:
         F.count_if(play).alias("plays"), (F.sum(F.when(play, F.col("length"))) / 3600.0).alias("total_hours"))
 
 
+def build_log_time_span_by_month(log: DataFrame) -> DataFrame:
+    """Per UTC month: first and last event, plays and listening hours (exact repeats once)."""
+    rows = log.distinct()
+    play = F.col("page") == PLAY_PAGE
+    return rows.groupBy(F.trunc(_utc_day(), "month").alias("month")).agg(
+        epoch_ms_to_timestamp(F.min("ts")).alias("first_ts"), epoch_ms_to_timestamp(F.max("ts")).alias("last_ts"),
+        F.count_if(play).alias("plays"), (F.sum(F.when(play, F.col("length"))) / 3600.0).alias("total_hours"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -232,6 +241,11 @@ def log_time_span(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_log_time_span(_log(spark, source_dir))
 
 
+def log_time_span_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: first and last event, plays and listening hours, to watch freshness per month."""
+    return build_log_time_span_by_month(_log(spark, source_dir))
+
+
 INPUT_TABLES = (
     "listen_log", "log_lines", "song_catalog", "trips", "stations", "access_log",
     "arrivals", "city_demographics", "country_codes", "continents",
@@ -341,5 +355,12 @@ SELECT epoch_ms(min(ts)) AS first_ts, epoch_ms(max(ts)) AS last_ts,
 FROM (SELECT DISTINCT * FROM listen_log)
 """
 
+LOG_TIME_SPAN_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', epoch_ms(ts)) AS DATE) AS month, epoch_ms(min(ts)) AS first_ts,
+       epoch_ms(max(ts)) AS last_ts, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       sum(length) FILTER (WHERE page = 'NextSong') / 3600.0 AS total_hours
+FROM (SELECT DISTINCT * FROM listen_log) GROUP BY 1
+"""
+
 TABLE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in INPUT_TABLES)

@@ -27,8 +27,8 @@ LINEORDER_COLUMNS = (
 
 
 def lay_out(spark: SparkSession, tables: dict[str, DataFrame], root: str, database: str,
-            buckets: int = 16) -> dict[str, DataFrame]:
-    """Write the laid-out tables (bucketed, sorted) and plain copies for comparison."""
+            buckets: int = 16, plain_copies: bool = True) -> dict[str, DataFrame]:
+    """Write the laid-out tables (bucketed, sorted) and, optionally, plain copies for comparison."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     out = {
         "lineorder": distribute_and_sort(tables["lineorder"], spark, f"{database}.lineorder",
@@ -40,8 +40,9 @@ def lay_out(spark: SparkSession, tables: dict[str, DataFrame], root: str, databa
         if name in tables:
             write_parquet(tables[name], f"{root}/dist/{name}")
             out[name] = spark.read.parquet(f"{root}/dist/{name}")
-    for name, df in tables.items():
-        write_parquet(df, f"{root}/plain/{name}")
+    if plain_copies:
+        for name, df in tables.items():
+            write_parquet(df, f"{root}/plain/{name}")
     return out
 
 

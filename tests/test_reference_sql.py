@@ -28,6 +28,7 @@ CASES = [
     (clickstream.subscription_mix, clickstream.SUBSCRIPTION_MIX_SQL),
     (clickstream.cohort_conversion, clickstream.COHORT_CONVERSION_SQL),
     (clickstream.log_time_span, clickstream.LOG_TIME_SPAN_SQL),
+    (clickstream.log_time_span_by_month, clickstream.LOG_TIME_SPAN_BY_MONTH_SQL),
     (clickstream.table_counts, clickstream.TABLE_COUNTS_SQL),
     (event_tables.consolidate_event_log, event_tables.CONSOLIDATED_EVENTS_SQL),
     (event_tables.session_query_tables, event_tables.SESSION_ITEMS_SQL),
