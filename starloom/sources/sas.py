@@ -1,0 +1,65 @@
+"""Statistical-package data files (SAS7BDAT or XPORT) read as one table, in parallel across files.
+
+Spark has no reader for these formats, so the existing pandas decoder runs
+inside tasks: the file listing is a DataFrame of paths (file contents are not
+loaded by the listing), the paths are spread over tasks, and each task
+decodes its files in chunks of ``chunk_rows`` rows, yielding Arrow batches.
+Memory per task is bounded by the chunk, not by the file.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def _decode_with_pandas(fmt: str | None, encoding: str, chunk_rows: int) -> Callable[[str], Iterator[pd.DataFrame]]:
+    def decode(path: str) -> Iterator[pd.DataFrame]:
+        reader = pd.read_sas(_local(path), format=fmt, encoding=encoding, chunksize=chunk_rows)
+        with reader:
+            yield from reader
+    return decode
+
+
+def _conform(pdf: pd.DataFrame, schema: StructType) -> pd.DataFrame:
+    out = pd.DataFrame(index=pdf.index)
+    for field in schema.fields:
+        col = pdf[field.name] if field.name in pdf.columns else pd.Series([None] * len(pdf), index=pdf.index)
+        if isinstance(field.dataType, StringType):
+            # A blank text value is the package's missing value.
+            col = col.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v))
+                          else (v.decode("latin-1") if isinstance(v, bytes) else str(v)).rstrip() or None)
+        else:
+            col = pd.to_numeric(col, errors="coerce")
+        out[field.name] = col
+    return out
+
+
+def read_sas(spark: SparkSession, paths: str, schema: StructType, fmt: str | None = None,
+             encoding: str = "latin-1", chunk_rows: int = 100_000,
+             decoder: Callable[[str], Iterator[pd.DataFrame]] | None = None) -> DataFrame:
+    """Decode every file matching ``paths`` into rows of ``schema``.
+
+    ``fmt`` is ``'sas7bdat'`` or ``'xport'`` (by default taken from the file
+    extension).  ``decoder`` replaces the pandas decoder: a function from a
+    path to an iterator of pandas DataFrames.
+    """
+    decode = decoder or _decode_with_pandas(fmt, encoding, chunk_rows)
+    files = spark.read.format("binaryFile").load(paths).select("path")
+    spread = files.repartition(max(1, spark.sparkContext.defaultParallelism), F.col("path"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                for chunk in decode(path):
+                    yield _conform(chunk, schema)
+
+    return spread.mapInPandas(run, schema)
