@@ -140,3 +140,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     dimension that grows with the data never overwhelms executors.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def role_playing_join(df: DataFrame, lookup: DataFrame, key: str, roles: dict[str, tuple[str, bool]],
+                      take: Sequence[str]) -> DataFrame:
+    """Join one lookup several times, once per role.
+
+    ``roles`` maps a foreign-key column of ``df`` to ``(prefix, required)``;
+    a required role is an inner join, an optional one a left join.  The
+    lookup's ``take`` columns come back prefixed per role.
+    """
+    out = df
+    for fk, (prefix, required) in roles.items():
+        side = lookup.select(F.col(key).alias(f"_{prefix}_key"), *[F.col(c).alias(f"{prefix}{c}") for c in take])
+        out = out.join(side, out[fk] == side[f"_{prefix}_key"], "inner" if required else "left").drop(
+            f"_{prefix}_key")
+    return out

@@ -78,3 +78,26 @@ def swap_table(spark: SparkSession, table: str, df: DataFrame, root: str, versio
     else:
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
     return spark.table(table)
+
+
+def reset_tables(spark: SparkSession, database: str, tables: dict[str, tuple[StructType, str]],
+                 drop: bool = True) -> None:
+    """Create a namespace and its tables idempotently; ``drop`` removes existing tables first.
+
+    ``tables`` maps a table name to its schema and folder.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, (schema, location) in tables.items():
+        if drop:
+            spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        create_table_if_missing(spark, f"{database}.{name}", schema, location)
+
+
+LOAD_MODES = ("truncate", "append")
+
+
+def load_dimension(spark: SparkSession, table: str, df: DataFrame, mode: str = "truncate") -> None:
+    """Load a dimension by truncate-and-load (the default) or append; any other mode is an error."""
+    if mode not in LOAD_MODES:
+        raise ValueError(f"unknown load mode {mode!r}; use one of {LOAD_MODES}")
+    load_table(spark, table, df, overwrite=(mode == "truncate"))

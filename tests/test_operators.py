@@ -225,3 +225,33 @@ def test_read_sas_spreads_files_over_tasks_with_an_injected_decoder(spark, tmp_p
     rows = sorted(df.collect(), key=lambda r: r.id)
     assert [r.id for r in rows] == [float(i * 10 + j) for i in range(5) for j in range(3)]
     assert {r.name for r in rows} == {None, "n0", "n1", "n2", "n3", "n4"}
+
+
+def test_role_playing_join_required_and_optional(spark):
+    from starloom.operators.relational import role_playing_join
+
+    films = spark.createDataFrame([(1, 10, None), (2, 11, 10), (3, 99, None)],
+                                  "film_id int, language_id int, original_language_id int")
+    langs = spark.createDataFrame([(10, "English"), (11, "Italian")], "language_id int, name string")
+    out = role_playing_join(films, langs, "language_id",
+                            {"language_id": ("language_", True), "original_language_id": ("original_", False)},
+                            ["name"])
+    assert sorted((r.film_id, r.language_name, r.original_name) for r in out.collect()) == [
+        (1, "English", None), (2, "Italian", "English")]
+
+
+def test_load_dimension_rejects_unknown_mode(spark, tmp_path):
+    import pytest
+
+    from starloom.sources.catalog import load_dimension, reset_tables
+
+    schema = spark.createDataFrame([], "k int, v string").schema
+    reset_tables(spark, "dims_test", {"d": (schema, str(tmp_path / "d"))})
+    rows = spark.createDataFrame([(1, "a")], schema)
+    load_dimension(spark, "dims_test.d", rows)
+    load_dimension(spark, "dims_test.d", rows, "append")
+    assert spark.table("dims_test.d").count() == 2
+    load_dimension(spark, "dims_test.d", rows)
+    assert spark.table("dims_test.d").count() == 1
+    with pytest.raises(ValueError):
+        load_dimension(spark, "dims_test.d", rows, "merge")
