@@ -50,3 +50,31 @@ def dense_index(
         *order, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int").alias(name)
     )
     return out
+
+
+def number_within_key(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number each key's rows 1, 2, ... in ``order`` (NULL last), without one task per key.
+
+    A window partitioned by the key sorts a key's rows in one task, so a key
+    holding a third of all rows would be a single straggler.  Here rows are
+    range-partitioned on (key, order), numbered inside each range, and
+    shifted by the key's row count in the ranges before it; the offsets come
+    from a small table of (range, key) counts.
+    """
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordering = [F.col(key).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in order]]
+    ranged = df.repartitionByRange(n, *ordering).withColumn("_part", F.spark_partition_id())
+    counts = ranged.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_part", key).orderBy(*ordering[1:]))
+    numbered = ranged.withColumn("_local", local)
+    joined = numbered.join(offsets, ["_part", key])
+    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_part", "_local", "_offset")

@@ -15,6 +15,9 @@ HOME_PAGE = "Home"
 UPGRADE_PAGE = "Submit Upgrade"
 CANCEL_PAGE = "Cancellation Confirmation"
 ADVERT_PAGE = "Roll Advert"
+# Time slice that splits one user's rows for the running count: ten minutes keeps a slice of a
+# user holding a third of a very large log to a size one task can sort.
+STRETCH_BUCKET_MS = 600_000
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def build_plays_between_home_visits(log: DataFrame, newest_first: bool = False)
     """
     rows = log.where(F.col("userId") != "").distinct().select("userId", "ts", "page")
     marked = running_marker_count(rows, ["userId"], "ts", F.col("page") == HOME_PAGE, "stretch",
-                                  newest_first=newest_first)
+                                  newest_first=newest_first, bucket_ms=STRETCH_BUCKET_MS)
     per_stretch = (marked.where(F.col("page") == PLAY_PAGE).groupBy("userId", "stretch")
                    .agg(F.count(F.lit(1)).alias("n")))
     return per_stretch.agg(F.avg("n").cast("double").alias("avg_plays"))
@@ -100,13 +103,21 @@ def build_active_users(log: DataFrame) -> DataFrame:
 
 
 def build_subscription_mix(log: DataFrame) -> DataFrame:
+    """Per month: paying and free listeners and adverts.
+
+    One row per (month, user) carries the user's flags and advert count, so
+    the distinct counts become sums in a second partial aggregate instead of
+    an ``Expand`` that copies every row once per distinct count.
+    """
     rows = log.where(F.col("userId") != "").distinct()
-    month = F.trunc(_utc_day(), "month")
     play = F.col("page") == PLAY_PAGE
-    return rows.groupBy(month.alias("month")).agg(
-        F.count_distinct(F.when(play & (F.col("level") == "paid"), F.col("userId"))).alias("paid_users"),
-        F.count_distinct(F.when(play & (F.col("level") == "free"), F.col("userId"))).alias("free_users"),
+    per_user = rows.groupBy(F.trunc(_utc_day(), "month").alias("month"), "userId").agg(
+        F.max((play & (F.col("level") == "paid")).cast("int")).alias("paid"),
+        F.max((play & (F.col("level") == "free")).cast("int")).alias("free"),
         F.count_if(F.col("page") == ADVERT_PAGE).alias("ads"))
+    return per_user.groupBy("month").agg(
+        F.sum("paid").cast("long").alias("paid_users"), F.sum("free").cast("long").alias("free_users"),
+        F.sum("ads").cast("long").alias("ads"))
 
 
 def build_cohort_conversion(log: DataFrame, months: int = 3) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import dense_index
+from starloom.operators.keys import dense_index, number_within_key
 from starloom.operators.relational import broadcast_if_small
 
 
@@ -29,12 +29,11 @@ def to_2nf(rows: DataFrame, key: str, header_cols: Sequence[str], item: str,
     """``(header, detail)``: one header row per key; detail rows numbered 1, 2, ... per key.
 
     Items are numbered in byte order of ``item``, NULL last; equal items get consecutive
-    numbers.  The numbering window is partitioned by the key, so a key's rows
-    are numbered in one task.
+    numbers.  Numbering is split over ranges of (key, item), so a very large
+    transaction is not numbered by a single task.
     """
     header = rows.select(key, *header_cols).distinct()
-    w = Window.partitionBy(key).orderBy(F.col(item).asc_nulls_last())
-    detail = rows.select(key, item).withColumn(number, F.row_number().over(w).cast("int"))
+    detail = number_within_key(rows.select(key, item), key, [item], number)
     return header, detail.select(key, number, item)
 
 

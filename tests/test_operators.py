@@ -255,3 +255,22 @@ def test_load_dimension_rejects_unknown_mode(spark, tmp_path):
     assert spark.table("dims_test.d").count() == 1
     with pytest.raises(ValueError):
         load_dimension(spark, "dims_test.d", rows, "merge")
+
+
+def test_number_within_key_matches_row_number(spark):
+    from starloom.operators.keys import number_within_key
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice([1, 1, 1, 2, 3]), rnd.choice(["b", "a", "c", None, "é"])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k int, v string")
+    got = number_within_key(df, "k", ["v"], "n", partitions=4)
+    assert sorted(((r.k, str(r.v)) for r in got.collect())) == sorted((k, str(v)) for k, v in rows)
+    by_key = {}
+    for r in got.collect():
+        by_key.setdefault(r.k, []).append((r.n, r.v))
+    for k, items in by_key.items():
+        items.sort()
+        assert [n for n, _ in items] == list(range(1, len(items) + 1))
+        vals = [v for _, v in items]
+        key = [(v is None, v.encode() if v is not None else b"") for v in vals]
+        assert key == sorted(key)
