@@ -21,8 +21,13 @@ def distribute_and_sort(
     Two tables bucketed alike on the join key join without an ``Exchange``,
     and the sort key lets Parquet min/max statistics skip row groups.  The
     table is registered in the session catalog over ``path`` and returned.
+
+    Rows are first hash-partitioned on the key into as many partitions as
+    buckets (the same hash bucketing uses), so each task writes one bucket
+    file instead of every task writing a file for every bucket.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("path", path).bucketBy(buckets, distkey)
+    shaped = df.repartition(buckets, distkey)
+    writer = shaped.write.mode("overwrite").format("parquet").option("path", path).bucketBy(buckets, distkey)
     if sortkey:
         writer = writer.sortBy(*sortkey)
     writer.saveAsTable(table)
