@@ -37,6 +37,12 @@ def build_plays_per_hour(play_rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("plays")))
 
 
+def build_plays_by_level_and_hour(play_rows: DataFrame) -> DataFrame:
+    """Plays per subscription level and UTC hour of day."""
+    return (play_rows.groupBy("level", F.hour(epoch_ms_to_timestamp("ts")).cast("int").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("plays")))
+
+
 def build_top_artist(play_rows: DataFrame) -> DataFrame:
     counts = play_rows.where(F.col("artist").isNotNull()).groupBy("artist").agg(F.count(F.lit(1)).alias("plays"))
     return rows_equal_to_max(counts, "plays")
@@ -187,6 +193,11 @@ def plays_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_plays_per_hour(plays(_log(spark, source_dir)))
 
 
+def plays_by_level_and_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays per subscription level and UTC hour, to compare free and paid listening."""
+    return build_plays_by_level_and_hour(plays(_log(spark, source_dir)))
+
+
 def top_artist(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most played artist(s) and the play count."""
     return build_top_artist(plays(_log(spark, source_dir)))
@@ -281,6 +292,10 @@ PLAYS_PER_HOUR_SQL = f"""
 SELECT CAST(hour(epoch_ms(ts)) AS INT) AS hour, count(*) AS plays FROM {_PLAYS} GROUP BY 1
 """
 
+PLAYS_BY_LEVEL_AND_HOUR_SQL = f"""
+SELECT level, CAST(hour(epoch_ms(ts)) AS INT) AS hour, count(*) AS plays FROM {_PLAYS} GROUP BY 1, 2
+"""
+
 TOP_ARTIST_SQL = f"""
 WITH c AS (SELECT artist, count(*) AS plays FROM {_PLAYS} WHERE artist IS NOT NULL GROUP BY artist)
 SELECT artist, plays FROM c WHERE plays = (SELECT max(plays) FROM c)

@@ -72,6 +72,24 @@ def build_station_traffic(trips: DataFrame) -> DataFrame:
         "station_id", "station_name", "num_departures", "num_arrivals")
 
 
+def build_station_daily_balance(trips: DataFrame) -> DataFrame:
+    """Per station and local day: departures, arrivals and their difference (departures - arrivals).
+
+    A trip departs on the day of its start and arrives on the day of its end;
+    exact repeated rows count once.  Stations with only departures or only
+    arrivals on a day appear with 0 for the other side.
+    """
+    t = trips.distinct()
+    deps = t.groupBy(F.col("from_station_id").alias("station_id"), F.to_date("start_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("departures"))
+    arrs = t.groupBy(F.col("to_station_id").alias("station_id"), F.to_date("end_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("arrivals"))
+    both = deps.join(arrs, ["station_id", "day"], "full")
+    return both.select("station_id", "day", F.coalesce("departures", F.lit(0)).alias("departures"),
+                       F.coalesce("arrivals", F.lit(0)).alias("arrivals")).withColumn(
+        "net", F.col("departures") - F.col("arrivals"))
+
+
 def build_foreign_key_report(trips: DataFrame, stations: DataFrame) -> DataFrame:
     parts = []
     for col in ("from_station_id", "to_station_id"):
@@ -138,6 +156,11 @@ def youngest_rider(spark: SparkSession, source_dir: str, out_dir: str | None = N
     return stored.agg(F.max("birthyear").cast("int").alias("birthyear"))
 
 
+def station_daily_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures minus arrivals per station and day, to plan where bikes must be moved."""
+    return build_station_daily_balance(_trips(spark, source_dir))
+
+
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs per trips column, and whether each required column is free of them."""
     return null_counts(_trips(spark, source_dir), TRIPS_REQUIRED)
@@ -168,6 +191,16 @@ SELECT n.station_id, n.station_name, d.num_departures, a.num_arrivals
 FROM n JOIN d USING (station_id) JOIN a USING (station_id)
 """
 
+STATION_DAILY_BALANCE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trips),
+d AS (SELECT from_station_id AS station_id, CAST(start_time AS DATE) AS day, count(*) AS departures FROM t GROUP BY 1, 2),
+a AS (SELECT to_station_id AS station_id, CAST(end_time AS DATE) AS day, count(*) AS arrivals FROM t GROUP BY 1, 2)
+SELECT coalesce(d.station_id, a.station_id) AS station_id, coalesce(d.day, a.day) AS day,
+       coalesce(departures, 0) AS departures, coalesce(arrivals, 0) AS arrivals,
+       coalesce(departures, 0) - coalesce(arrivals, 0) AS net
+FROM d FULL JOIN a ON d.station_id = a.station_id AND d.day = a.day
+"""
+
 YOUNGEST_RIDER_SQL = "SELECT CAST(max(birthyear) AS INT) AS birthyear FROM trips WHERE birthyear > 2000"
 
 TRIPS_LOAD_SQL = """

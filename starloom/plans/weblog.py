@@ -70,6 +70,16 @@ def largest_responses(spark: SparkSession, source_dir: str, k: int = 10) -> Data
     return top_k(rows, k, [F.col("content_size").desc(), F.col("endpoint").asc()])
 
 
+def endpoint_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests per endpoint by status class (2xx, 3xx, 4xx, 5xx, other), to find broken paths."""
+    req = parsed_requests(_lines(spark, source_dir))
+    cls = (F.col("response_code") / 100).cast("int")
+    return req.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(cls == 2).alias("ok_2xx"),
+        F.count_if(cls == 3).alias("redirect_3xx"), F.count_if(cls == 4).alias("client_error_4xx"),
+        F.count_if(cls == 5).alias("server_error_5xx"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _CLF = (r'^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}) ([+-]\d{4})\] '
@@ -102,3 +112,12 @@ GROUP BY endpoint ORDER BY count DESC, endpoint LIMIT 10
 LARGEST_RESPONSES_SQL = f"""
 SELECT endpoint, content_size FROM ({PARSED_REQUESTS_SQL}) ORDER BY content_size DESC, endpoint LIMIT 10
 """
+
+ENDPOINT_STATUS_MIX_SQL = f"""
+SELECT endpoint, count(*) AS requests,
+       count(*) FILTER (WHERE response_code // 100 = 2) AS ok_2xx,
+       count(*) FILTER (WHERE response_code // 100 = 3) AS redirect_3xx,
+       count(*) FILTER (WHERE response_code // 100 = 4) AS client_error_4xx,
+       count(*) FILTER (WHERE response_code // 100 = 5) AS server_error_5xx
+FROM ({PARSED_REQUESTS_SQL}) GROUP BY endpoint
+"""

@@ -17,6 +17,7 @@ CASES = [
     (music.lookup_match_rate, music.LOOKUP_MATCH_RATE_SQL),
     (clickstream.plays_per_hour, clickstream.PLAYS_PER_HOUR_SQL),
     (clickstream.top_artist, clickstream.TOP_ARTIST_SQL),
+    (clickstream.plays_by_level_and_hour, clickstream.PLAYS_BY_LEVEL_AND_HOUR_SQL),
     (clickstream.plays_between_home_visits, clickstream.PLAYS_BETWEEN_HOME_VISITS_SQL),
     (clickstream.pages_not_visited_anonymous, clickstream.PAGES_NOT_VISITED_ANONYMOUS_SQL),
     (clickstream.female_listener_count, clickstream.FEMALE_LISTENER_COUNT_SQL),
@@ -46,6 +47,7 @@ CASES = [
     (trips.trips_monthly_backfill, trips.TRIPS_BY_MONTH_SQL),
     (trips.trips_load_and_validate, trips.TRIPS_LOAD_SQL),
     (trips.station_traffic, trips.STATION_TRAFFIC_SQL),
+    (trips.station_daily_balance, trips.STATION_DAILY_BALANCE_SQL),
     (trips.youngest_rider, trips.YOUNGEST_RIDER_SQL),
     (trips.check_not_null, trips.TRIPS_NULLS_SQL),
     (trips.check_unique_key, trips.REPEATED_TRIP_IDS_SQL),
@@ -54,6 +56,7 @@ CASES = [
     (weblog.top_hosts, weblog.TOP_HOSTS_SQL),
     (weblog.top_endpoints, weblog.TOP_ENDPOINTS_SQL),
     (weblog.largest_responses, weblog.LARGEST_RESPONSES_SQL),
+    (weblog.endpoint_status_mix, weblog.ENDPOINT_STATUS_MIX_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (arrivals.fact_arrivals, arrivals.FACT_ARRIVALS_SQL),
     (arrivals.dim_demographics, arrivals.DIM_DEMOGRAPHICS_SQL),
