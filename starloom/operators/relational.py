@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -124,6 +124,18 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def top_k_per_group(df: DataFrame, keys: Sequence[str], k: int, order: Sequence[Column],
+                    rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group by ``order`` (give a total order), numbered 1..k in ``rank``.
+
+    A row number filtered to ``k`` lets Spark keep only ``k`` rows per group
+    in each task before the shuffle (a partial window group limit), so even a
+    group holding a third of all rows sends at most ``k`` rows per task.
+    """
+    numbered = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(rank) <= k)
+
+
 def rows_equal_to_max(df: DataFrame, measure: str) -> DataFrame:
     """Rows whose ``measure`` equals the overall maximum; ties are all kept.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_ms_to_timestamp
-from starloom.operators.relational import pick_per_key, rows_equal_to_max
+from starloom.operators.relational import pick_per_key, rows_equal_to_max, top_k_per_group
 from starloom.operators.windows import running_marker_count
 from starloom.plans.music import LATEST_ORDER, PLAY_PAGE, plays, read_log
 from starloom.session import read_table, use_utc
@@ -18,6 +18,12 @@ ADVERT_PAGE = "Roll Advert"
 # Time slice that splits one user's rows for the running count: ten minutes keeps a slice of a
 # user holding a third of a very large log to a size one task can sort.
 STRETCH_BUCKET_MS = 600_000
+# Lower bounds of the plays-per-session bands: 1, 2-4, 5-9, 10-19, 20-49, 50-99, 100 and more.
+SESSION_BANDS = (1, 2, 5, 10, 20, 50, 100)
+# Artists listed per month by reach.
+REACH_TOP_K = 10
+# The day in a daily log file's name, ``log_data/yyyy/mm/yyyy-mm-dd-events.json``.
+FILE_DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})-events"
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,6 +191,66 @@ def build_log_time_span_by_month(log: DataFrame) -> DataFrame:
         F.count_if(play).alias("plays"), (F.sum(F.when(play, F.col("length"))) / 3600.0).alias("total_hours"))
 
 
+def build_session_length_by_level(play_rows: DataFrame) -> DataFrame:
+    """Sessions per subscription level and band of plays per session, with mean plays and minutes.
+
+    A session is a known user's ``(userId, sessionId)``; its level is that of
+    its first play (by time, then position in the session, NULLs last).  Both
+    steps are partial aggregates, so a session or user holding a third of all
+    plays costs one row per task before the shuffle.
+    """
+    def nulls_last(*cols: str) -> list[F.Column]:
+        return [part for c in cols for part in (F.col(c).isNull().alias(f"_{c}_null"), F.col(c))]
+
+    first = F.min(F.struct(*nulls_last("ts", "itemInSession", "level")))
+    per_session = play_rows.where(F.col("userId") != "").groupBy("userId", "sessionId").agg(
+        first["level"].alias("level"), F.count(F.lit(1)).alias("plays"),
+        (F.coalesce(F.sum("length"), F.lit(0.0)) / 60.0).alias("minutes"))
+    band = sum((F.col("plays") >= lo).cast("int") for lo in SESSION_BANDS)
+    lows = F.array(*[F.lit(lo) for lo in SESSION_BANDS])
+    highs = F.array(*[F.lit(hi - 1) for hi in SESSION_BANDS[1:]], F.lit(None).cast("int"))
+    banded = per_session.select(
+        "level", "plays", "minutes",
+        F.element_at(lows, band).cast("int").alias("min_plays"), F.element_at(highs, band).cast("int").alias("max_plays"))
+    return banded.groupBy("level", "min_plays", "max_plays").agg(
+        F.count(F.lit(1)).alias("sessions"), F.avg("plays").alias("avg_plays"), F.avg("minutes").alias("avg_minutes"))
+
+
+def build_artist_reach_by_month(play_rows: DataFrame, k: int = REACH_TOP_K) -> DataFrame:
+    """Per UTC month, the ``k`` artists with the most distinct known listeners; ties by artist name.
+
+    The distinct (month, artist, listener) rows are shuffled on all three
+    columns, so a heavily played artist is spread over many tasks; the count
+    per (month, artist) is then partial, and the per-month ranking keeps only
+    ``k`` rows per task before its shuffle.
+    """
+    listens = (play_rows.where((F.col("userId") != "") & F.col("artist").isNotNull())
+               .select(F.trunc(_utc_day(), "month").alias("month"), "artist", "userId").distinct())
+    reach = listens.groupBy("month", "artist").agg(F.count(F.lit(1)).alias("listeners"))
+    ranked = top_k_per_group(reach, ["month"], k, [F.col("listeners").desc(), F.col("artist").asc()])
+    return ranked.select("month", F.col("rank").cast("int").alias("rank"), "artist", "listeners")
+
+
+def build_late_arrival_profile(log: DataFrame) -> DataFrame:
+    """Per daily log file: rows delivered, rows of earlier days and how many days late they are.
+
+    The file's day comes from its name and a row's day is the UTC day of its
+    ``ts``.  Rows are counted as delivered, exact repeats included, because
+    the question is about delivery.  A name without a day groups under NULL.
+    """
+    found = F.regexp_extract("file_name", FILE_DAY_PATTERN, 1)
+    file_day = F.when(found != "", F.to_date(found))
+    late = F.datediff(file_day, _utc_day())
+    days = log.select(file_day.alias("file_day"), late.alias("_late"))
+    return days.groupBy("file_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_late") > 0).alias("late_rows"),
+        F.count_if(F.col("_late") == 1).alias("late_1_day"),
+        F.count_if(F.col("_late") == 2).alias("late_2_days"),
+        F.count_if(F.col("_late") >= 3).alias("late_3_or_more_days"),
+        F.max(F.when(F.col("_late") > 0, F.col("_late"))).alias("max_days_late"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -268,6 +334,21 @@ def log_time_span_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_log_time_span_by_month(_log(spark, source_dir))
 
 
+def session_length_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long free and paid sessions run: sessions per band of plays, mean plays and minutes."""
+    return build_session_length_by_level(plays(_log(spark, source_dir)))
+
+
+def artist_reach_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, the ten artists with the most distinct listeners, ties by name."""
+    return build_artist_reach_by_month(plays(_log(spark, source_dir)))
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per daily log file, the rows that belong to earlier days and how late they are."""
+    return build_late_arrival_profile(_log(spark, source_dir))
+
+
 INPUT_TABLES = (
     "listen_log", "log_lines", "song_catalog", "trips", "stations", "access_log",
     "arrivals", "city_demographics", "country_codes", "continents",
@@ -388,5 +469,53 @@ SELECT CAST(date_trunc('month', epoch_ms(ts)) AS DATE) AS month, epoch_ms(min(ts
 FROM (SELECT DISTINCT * FROM listen_log) GROUP BY 1
 """
 
+SESSION_LENGTH_BY_LEVEL_SQL = f"""
+WITH p AS (SELECT * FROM {_PLAYS} WHERE userId <> ''),
+f AS (
+    SELECT userId, sessionId, level FROM (
+        SELECT userId, sessionId, level, row_number() OVER (
+            PARTITION BY userId, sessionId ORDER BY ts NULLS LAST, itemInSession NULLS LAST, level NULLS LAST) AS rn
+        FROM p
+    ) WHERE rn = 1
+),
+s AS (
+    SELECT userId, sessionId, count(*) AS plays, coalesce(sum(length), 0) / 60.0 AS minutes FROM p GROUP BY 1, 2
+),
+b AS (
+    SELECT f.level, plays, minutes,
+           CASE WHEN plays >= 100 THEN 100 WHEN plays >= 50 THEN 50 WHEN plays >= 20 THEN 20
+                WHEN plays >= 10 THEN 10 WHEN plays >= 5 THEN 5 WHEN plays >= 2 THEN 2 ELSE 1 END AS min_plays
+    FROM s JOIN f USING (userId, sessionId)
+)
+SELECT level, CAST(min_plays AS INT) AS min_plays,
+       CAST(CASE min_plays WHEN 1 THEN 1 WHEN 2 THEN 4 WHEN 5 THEN 9 WHEN 10 THEN 19 WHEN 20 THEN 49
+                           WHEN 50 THEN 99 END AS INT) AS max_plays,
+       count(*) AS sessions, avg(plays) AS avg_plays, avg(minutes) AS avg_minutes
+FROM b GROUP BY 1, 2, 3
+"""
+
+ARTIST_REACH_BY_MONTH_SQL = f"""
+WITH r AS (
+    SELECT CAST(date_trunc('month', epoch_ms(ts)) AS DATE) AS month, artist, count(DISTINCT userId) AS listeners
+    FROM {_PLAYS} WHERE userId <> '' AND artist IS NOT NULL GROUP BY 1, 2
+)
+SELECT month, CAST(rank AS INT) AS rank, artist, listeners FROM (
+    SELECT *, row_number() OVER (PARTITION BY month ORDER BY listeners DESC, artist) AS rank FROM r
+) WHERE rank <= 10
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH d AS (
+    SELECT CAST(nullif(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})-events', 1), '') AS DATE) AS file_day,
+           CAST(epoch_ms(ts) AS DATE) AS day
+    FROM listen_log
+),
+l AS (SELECT file_day, datediff('day', day, file_day) AS late FROM d)
+SELECT file_day, count(*) AS rows, count(*) FILTER (WHERE late > 0) AS late_rows,
+       count(*) FILTER (WHERE late = 1) AS late_1_day, count(*) FILTER (WHERE late = 2) AS late_2_days,
+       count(*) FILTER (WHERE late >= 3) AS late_3_or_more_days, max(late) FILTER (WHERE late > 0) AS max_days_late
+FROM l GROUP BY file_day
+"""
+
 TABLE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in INPUT_TABLES)

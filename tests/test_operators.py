@@ -14,7 +14,8 @@ from starloom.functions.time import date_key, iso_weekday, sas_date
 from starloom.functions.weblog import access_log_fields
 from starloom.operators import olap
 from starloom.operators.keys import dense_index
-from starloom.operators.relational import anti_join_not_in, first_match_lookup, pick_per_key, rows_equal_to_max
+from starloom.operators.relational import (anti_join_not_in, first_match_lookup, pick_per_key, rows_equal_to_max,
+                                          top_k_per_group)
 from starloom.operators.upsert import insert_ignore, upsert_columns, upsert_last_write
 from starloom.operators.windows import running_marker_count
 from starloom.plans import clickstream
@@ -274,3 +275,63 @@ def test_number_within_key_matches_row_number(spark):
         vals = [v for _, v in items]
         key = [(v is None, v.encode() if v is not None else b"") for v in vals]
         assert key == sorted(key)
+
+
+def test_top_k_per_group_equals_sorting_each_group(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "b", "c", None]), rnd.randrange(6), f"n{i:03d}") for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, v int, name string")
+    got = top_k_per_group(df, ["g"], 4, [F.col("v").desc(), F.col("name").asc()]).collect()
+    want = []
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:4]
+        want += [(g, v, name, i + 1) for i, (_, v, name) in enumerate(ordered)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+_PLAY_SCHEMA = "userId string, sessionId long, itemInSession int, ts long, level string, length double"
+
+
+def test_session_length_bands_and_first_level(spark):
+    rows = [
+        # session 1 of u1: 3 plays, level of the first play (free) counts, though it later turns paid
+        ("u1", 1, 0, 1000, "free", 60.0), ("u1", 1, 1, 2000, "paid", 120.0), ("u1", 1, 2, 3000, "paid", None),
+        # session 1 of u2 (same session id, other user): one play at the same ts as item 1, item order decides
+        ("u2", 1, 1, 5000, "paid", 30.0),
+        # session 2 of u2: the first play has no level, so the next one supplies it
+        ("u2", 2, 0, 7000, None, 30.0), ("u2", 2, 0, 7000, "free", 30.0),
+        # anonymous plays are not sessions of a user
+        ("", 9, 0, 100, "free", 10.0),
+    ]
+    df = spark.createDataFrame(rows, _PLAY_SCHEMA)
+    got = {(r.level, r.min_plays, r.max_plays): (r.sessions, r.avg_plays, round(r.avg_minutes, 6))
+           for r in clickstream.build_session_length_by_level(df).collect()}
+    assert got == {
+        ("free", 2, 4): (2, 2.5, round((3.0 + 1.0) / 2, 6)),
+        ("paid", 1, 1): (1, 1.0, 0.5),
+    }
+    # a session of 100 plays or more falls in the open band
+    many = spark.createDataFrame([("u", 1, i, i, "paid", 60.0) for i in range(120)], _PLAY_SCHEMA)
+    (r,) = clickstream.build_session_length_by_level(many).collect()
+    assert (r.min_plays, r.max_plays, r.sessions, r.avg_plays, r.avg_minutes) == (100, None, 1, 120.0, 120.0)
+
+
+def test_artist_reach_counts_distinct_listeners_and_breaks_ties_by_name(spark):
+    day = 1_750_000_000_000  # 2025-06-15 UTC
+    rows = [("u1", "B", day), ("u1", "B", day + 1), ("u2", "B", day), ("u1", "A", day), ("u2", "A", day),
+            ("u3", "C", day), ("", "C", day), ("u4", None, day), ("u5", "D", day + 40 * 86_400_000)]
+    df = spark.createDataFrame(rows, "userId string, artist string, ts long")
+    got = [(str(r.month), r.rank, r.artist, r.listeners)
+           for r in clickstream.build_artist_reach_by_month(df, k=2).orderBy("month", "rank").collect()]
+    assert got == [("2025-06-01", 1, "A", 2), ("2025-06-01", 2, "B", 2), ("2025-07-01", 1, "D", 1)]
+
+
+def test_late_arrival_profile_counts_rows_by_days_late(spark):
+    day_ms = 86_400_000
+    june_10 = 1_749_513_600_000  # 2025-06-10 00:00 UTC
+    f = "log_data/2025/06/2025-06-10-events.json"
+    rows = [(f, june_10 + 5), (f, june_10 + 5), (f, june_10 - 1), (f, june_10 - 2 * day_ms),
+            (f, june_10 - 5 * day_ms), (f, None), ("log_data/unnamed.json", june_10)]
+    df = spark.createDataFrame(rows, "file_name string, ts long")
+    got = {str(r.file_day): tuple(r)[1:] for r in clickstream.build_late_arrival_profile(df).collect()}
+    assert got == {"2025-06-10": (6, 3, 1, 1, 1, 5), "None": (1, 0, 0, 0, 0, None)}

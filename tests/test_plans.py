@@ -67,3 +67,8 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001, job):
     b = sorted(rows_of(job(spark, sf0001)), key=str)
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf0001):
+    plan = _plan(clickstream.artist_reach_by_month(spark, sf0001))
+    assert plan.count("WindowGroupLimit") >= 2
