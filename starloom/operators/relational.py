@@ -6,6 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType, BinaryType, BooleanType, ByteType, DataType, DateType, DecimalType, FloatType, IntegerType, MapType,
+    ShortType, StringType, StructType,
+)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -144,14 +148,44 @@ def rows_equal_to_max(df: DataFrame, measure: str) -> DataFrame:
     return df.where(F.col(measure) == df.agg(F.max(measure)).scalar())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only after checking the side's size; otherwise leave the join to the planner.
-
-    Counting a dimension is one cheap aggregate.  Beyond ``max_rows`` the
-    side is joined by a shuffle (or by AQE's own runtime choice), so a
-    dimension that grows with the data never overwhelms executors.
+def _fixed_width(kind: DataType) -> int:
+    # Bytes of fixed-width values: 1 for byte and boolean, 2 short, 4 int, float and date, decimals up to 18 digits 8
+    # and wider 16; every other fixed type (long, double, timestamps, intervals) 8.
+    if isinstance(kind, (ByteType, BooleanType)):
+        return 1
+    if isinstance(kind, ShortType):
+        return 2
+    if isinstance(kind, (IntegerType, FloatType, DateType)):
+        return 4
+    if isinstance(kind, DecimalType):
+        return 8 if kind.precision <= 18 else 16
+    return 8
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes one row of ``df`` holds: text and binary by length, fixed-width types by width, nested by JSON length."""
+    parts = []
+    for field in df.schema.fields:
+        col, kind = F.col(field.name), field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
+            parts.append(F.coalesce(F.octet_length(col), F.lit(0)))
+        elif isinstance(kind, (ArrayType, MapType, StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(F.struct(col))), F.lit(0)))
+        else:
+            parts.append(F.lit(_fixed_width(kind)))
+    return sum(parts, F.lit(8)).cast("long")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000, max_bytes: int = 32 * 1024 * 1024) -> DataFrame:
+    """Hint a broadcast only after measuring the side; otherwise leave the join to the planner.
+
+    One aggregate counts the rows and sums their bytes.  Beyond ``max_rows``
+    or ``max_bytes`` the side is joined by a shuffle (or by AQE's own runtime
+    choice), so a dimension that grows with the data, or has a few very wide
+    rows, never overwhelms executors.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(row_bytes(df))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 def role_playing_join(df: DataFrame, lookup: DataFrame, key: str, roles: dict[str, tuple[str, bool]],
