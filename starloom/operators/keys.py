@@ -32,7 +32,8 @@ def dense_index(
     A global ``dense_rank`` sorts everything in one task.  Here the distinct
     values are range-partitioned, numbered inside each range, and shifted by
     the number of values in the ranges before it.  Only one row per range
-    travels to the driver side of the plan (a bounded broadcast).
+    travels to the driver side of the plan (a bounded broadcast).  As in
+    :func:`number_within_key`, both branches share one range exchange.
     """
     values = df.select(*order).distinct()
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -66,6 +67,10 @@ def number_within_key(
     range-partitioned on (key, order), numbered inside each range, and
     shifted by the key's row count in the ranges before it; the offsets come
     from a small table of (range, key) counts.
+
+    Both branches read one range exchange, which Spark shares between them
+    (``spark.sql.exchange.reuse``, on by default), so counts and numbers see
+    the same sampled range bounds, also when a lost shuffle output is rebuilt.
     """
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordering = [F.col(key).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in order]]

@@ -13,7 +13,7 @@ from starloom.functions.text import whitespace_tokens
 from starloom.functions.time import date_key, iso_weekday, sas_date
 from starloom.functions.weblog import access_log_fields
 from starloom.operators import olap
-from starloom.operators.keys import dense_index
+from starloom.operators.keys import dense_index, number_within_key
 from starloom.operators.relational import (anti_join_not_in, broadcast_if_small, first_match_lookup, pick_per_key,
                                           row_bytes, rows_equal_to_max, top_k_per_group)
 from starloom.operators.upsert import insert_ignore, upsert_columns, upsert_last_write
@@ -354,3 +354,16 @@ def test_row_bytes_counts_text_by_length_and_nulls_as_empty(spark):
     df = spark.createDataFrame([(1, "abc", [1, 2]), (2, None, None)], "k int, s string, a array<int>")
     got = [r.n for r in df.orderBy("k").select(row_bytes(df).alias("n")).collect()]
     assert got[0] == 8 + 4 + 3 + len('{"a":[1,2]}') and got[1] == 8 + 4 + 0 + len("{}")
+
+
+def test_range_numbering_is_exact_when_range_bounds_come_from_a_partial_sample(spark):
+    # Many input splits and more rows than the range sample holds, so each branch would sample differently
+    # if the range exchange were not shared.
+    df = spark.range(0, 200_000, numPartitions=16).select(
+        (F.col("id") % 3).alias("k"), (F.col("id") * 7919 % 100_003).alias("v"))
+    got = number_within_key(df, "k", ["v"], "n")
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("v")))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    dense = dense_index(df, ["v"], "n")
+    want_dense = df.select("v").distinct().withColumn("n", F.dense_rank().over(Window.orderBy("v")))
+    assert dense.exceptAll(want_dense.select(*dense.columns)).count() == 0
