@@ -100,16 +100,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], files_per_partition: int = 4,
                       mode: str = "overwrite", dynamic: bool = False, salt_cols: Sequence[str] = ()) -> None:
-    """Write Parquet partitioned by columns, with a bounded number of files per folder.
-
-    Rows are shuffled on the partition columns plus a hash salt taking
-    ``files_per_partition`` values (of ``salt_cols``, or of the whole row), so
-    one hot partition value is written by several tasks instead of one, and
-    a folder never collects one small file from every input task.
+    """Write Parquet partitioned by columns, with files sized to their folder.
+
+    Rows are rebalanced on the partition columns plus a hash salt taking
+    ``files_per_partition`` values (of ``salt_cols``, or of the whole row).
+    With adaptive execution on, the rebalance splits a hot folder into as many
+    tasks as its bytes need and packs small folders together, so a value
+    holding a third of all rows is written by many tasks and a folder never
+    collects one small file from every input task; without it the salt still
+    spreads each folder over several tasks.
     """
     salt_src = [F.col(c) for c in (salt_cols or df.columns)]
-    salt = F.pmod(F.xxhash64(*salt_src), F.lit(files_per_partition))
-    shaped = df.repartition(*[F.col(c) for c in partition_by], salt)
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_src), F.lit(files_per_partition)))
+    shaped = salted.hint("rebalance", *partition_by, "_salt").drop("_salt")
     write_parquet(shaped, path, partition_by=partition_by, mode=mode, dynamic=dynamic)
 
 
