@@ -367,3 +367,14 @@ def test_range_numbering_is_exact_when_range_bounds_come_from_a_partial_sample(s
     dense = dense_index(df, ["v"], "n")
     want_dense = df.select("v").distinct().withColumn("n", F.dense_rank().over(Window.orderBy("v")))
     assert dense.exceptAll(want_dense.select(*dense.columns)).count() == 0
+
+
+def test_scale_settings_size_shuffles_from_input_and_cores():
+    from starloom.session import scale_settings
+    big = scale_settings(total_cores=8000, input_bytes=100 * 1024**4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 50_000
+    assert big["spark.sql.adaptive.enabled"] == "true" and big["spark.sql.exchange.reuse"] == "true"
+    mid = scale_settings(total_cores=800, input_bytes=10 * 1024**4)
+    assert int(mid["spark.sql.shuffle.partitions"]) == 10 * 1024**4 // (512 * 1024**2)
+    small = scale_settings(total_cores=8, input_bytes=1024)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
