@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from starloom.functions.text import tag_annotations, whitespace_tokens
+from starloom.functions.text import WHITESPACE_RUN, tag_annotations, whitespace_tokens
 
 PROPER_NOUN_TAGS = ("NNP", "NNPS")
 ANNOTATION = ArrayType(StructType([
@@ -23,8 +23,11 @@ def build_word_count(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Tokens are exploded inside the scan's stage and counted with a partial
     aggregate, so a very common token costs one row per task before the shuffle.
+    The empty piece a leading blank leaves is dropped after the explode, by a
+    plain predicate that stays in generated code.
     """
-    tokens = docs.select(F.explode(whitespace_tokens(text)).alias("word"))
+    pieces = docs.select(F.explode(F.split(text, WHITESPACE_RUN)).alias("word"))
+    tokens = pieces.where(F.col("word") != "")
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
