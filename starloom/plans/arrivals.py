@@ -16,6 +16,12 @@ from starloom.session import read_table, run_dir
 from starloom.sources.catalog import external_table
 from starloom.sources.files import write_partitioned
 
+# Lower bounds, in days, of the stay bands: same day, 1-7, 8-30, 31-90, 91-180, 181 and more.
+STAY_BANDS = (0, 1, 8, 31, 91, 181)
+NO_DEPARTURE = "no departure"
+DEPARTS_BEFORE_ARRIVAL = "departs before arrival"
+NO_ARRIVAL_DATE = "no arrival date"
+
 ARRIVAL_COLUMNS = (
     "id", "year", "month", "state", "age", "gender", "arrival_date", "departure_date",
     "visa_category", "country", "continent",
@@ -61,6 +67,33 @@ def build_arrivals_by_state(arrivals: DataFrame, demo: DataFrame) -> DataFrame:
                       "population")
 
 
+def build_stay_length_by_visa(fact: DataFrame) -> DataFrame:
+    """Arrivals per visa category and band of stay length, with the mean stay in each band.
+
+    A stay is the days from arrival to departure.  Records with no arrival
+    date, no departure date, or a departure before the arrival are kept, each
+    in a band of its own with NULL bounds, so every record is counted once.
+    One partial aggregate: a category holding most records costs a row per task.
+    """
+    stay = F.datediff("departure_date", "arrival_date")
+    band = sum((stay >= lo).cast("int") for lo in STAY_BANDS)
+    lows = F.array(*[F.lit(lo) for lo in STAY_BANDS])
+    highs = F.array(*[F.lit(hi - 1) for hi in STAY_BANDS[1:]], F.lit(None).cast("int"))
+    low, high = F.element_at(lows, band), F.element_at(highs, band)
+    label = F.when(high.isNull(), F.format_string("%d+ days", low)).otherwise(
+        F.format_string("%d-%d days", low, high))
+    valid = stay >= 0
+    rows = fact.select(
+        "visa_category",
+        F.when(F.col("arrival_date").isNull(), F.lit(NO_ARRIVAL_DATE))
+        .when(F.col("departure_date").isNull(), F.lit(NO_DEPARTURE))
+        .when(~valid, F.lit(DEPARTS_BEFORE_ARRIVAL)).otherwise(label).alias("stay_band"),
+        F.when(valid, low).cast("int").alias("min_days"), F.when(valid, high).cast("int").alias("max_days"),
+        F.when(valid, stay).alias("_stay"))
+    return rows.groupBy("visa_category", "stay_band", "min_days", "max_days").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.avg("_stay").alias("avg_days"))
+
+
 def _tables(spark: SparkSession, source_dir: str):
     return (read_table(spark, source_dir, "arrivals"), read_table(spark, source_dir, "country_codes"),
             read_table(spark, source_dir, "continents"),
@@ -84,6 +117,12 @@ def arrivals_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_arrivals_by_state(arrivals, demo)
 
 
+def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long visitors stay, per visa category: arrivals per band of days and the mean stay."""
+    arrivals, codes, continents, _ = _tables(spark, source_dir)
+    return build_stay_length_by_visa(build_fact_arrivals(arrivals, codes, continents))
+
+
 def _write_counted(df: DataFrame, path: str, partition_by: list[str], salt: list[str]) -> int:
     obs = Observation(f"written_{uuid.uuid4().hex[:6]}")
     write_partitioned(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by, salt_cols=salt)
@@ -144,3 +183,30 @@ s AS (SELECT state_code, count(*) AS cities, CAST(sum(pop) AS BIGINT) AS populat
 SELECT a.state_code, a.arrivals, coalesce(s.cities, 0) AS cities, s.population
 FROM a LEFT JOIN s USING (state_code)
 """
+
+STAY_LENGTH_BY_VISA_SQL = """
+WITH f AS (
+    SELECT CASE i94visa WHEN 1 THEN 'business' WHEN 2 THEN 'pleasure' WHEN 3 THEN 'student' ELSE 'unknown' END
+               AS visa_category,
+           CAST(DATE '1960-01-01' + CAST(trunc(arrdate) AS INT) AS DATE) AS a,
+           CAST(DATE '1960-01-01' + CAST(trunc(depdate) AS INT) AS DATE) AS d
+    FROM arrivals
+),
+s AS (SELECT visa_category, a, d, datediff('day', a, d) AS stay FROM f),
+b AS (
+    SELECT visa_category, stay,
+           CASE WHEN a IS NULL THEN 'no arrival date' WHEN d IS NULL THEN 'no departure'
+                WHEN stay < 0 THEN 'departs before arrival'
+                WHEN stay >= 181 THEN '181+ days' WHEN stay >= 91 THEN '91-180 days'
+                WHEN stay >= 31 THEN '31-90 days' WHEN stay >= 8 THEN '8-30 days'
+                WHEN stay >= 1 THEN '1-7 days' ELSE '0-0 days' END AS stay_band,
+           CASE WHEN stay >= 181 THEN 181 WHEN stay >= 91 THEN 91 WHEN stay >= 31 THEN 31
+                WHEN stay >= 8 THEN 8 WHEN stay >= 1 THEN 1 WHEN stay >= 0 THEN 0 END AS min_days,
+           CASE WHEN stay >= 181 THEN NULL WHEN stay >= 91 THEN 180 WHEN stay >= 31 THEN 90
+                WHEN stay >= 8 THEN 30 WHEN stay >= 1 THEN 7 WHEN stay >= 0 THEN 0 END AS max_days
+    FROM s
+)
+SELECT visa_category, stay_band, CAST(min_days AS INT) AS min_days, CAST(max_days AS INT) AS max_days,
+       count(*) AS arrivals, avg(CASE WHEN stay >= 0 THEN stay END) AS avg_days
+FROM b GROUP BY 1, 2, 3, 4
+"""

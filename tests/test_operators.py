@@ -378,3 +378,26 @@ def test_scale_settings_size_shuffles_from_input_and_cores():
     assert int(mid["spark.sql.shuffle.partitions"]) == 10 * 1024**4 // (512 * 1024**2)
     small = scale_settings(total_cores=8, input_bytes=1024)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_stay_bands_keep_every_record_once(spark):
+    from starloom.plans.arrivals import build_stay_length_by_visa
+    a = dt.date(2016, 4, 1)
+    rows = [("student", a, a), ("student", a, a + dt.timedelta(days=7)), ("student", a, a + dt.timedelta(days=8)),
+            ("student", a, a + dt.timedelta(days=180)), ("student", a, a + dt.timedelta(days=181)),
+            ("student", a, a + dt.timedelta(days=400)), ("student", a, None), ("student", a, a - dt.timedelta(days=2)),
+            ("unknown", None, a)]
+    fact = spark.createDataFrame(rows, "visa_category string, arrival_date date, departure_date date")
+    got = {(r.visa_category, r.stay_band): (r.min_days, r.max_days, r.arrivals, r.avg_days)
+           for r in build_stay_length_by_visa(fact).collect()}
+    assert got == {
+        ("student", "0-0 days"): (0, 0, 1, 0.0),
+        ("student", "1-7 days"): (1, 7, 1, 7.0),
+        ("student", "8-30 days"): (8, 30, 1, 8.0),
+        ("student", "91-180 days"): (91, 180, 1, 180.0),
+        ("student", "181+ days"): (181, None, 2, 290.5),
+        ("student", "no departure"): (None, None, 1, None),
+        ("student", "departs before arrival"): (None, None, 1, None),
+        ("unknown", "no arrival date"): (None, None, 1, None),
+    }
+    assert sum(v[2] for v in got.values()) == len(rows)

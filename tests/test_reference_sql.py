@@ -64,6 +64,7 @@ CASES = [
     (arrivals.fact_arrivals, arrivals.FACT_ARRIVALS_SQL),
     (arrivals.dim_demographics, arrivals.DIM_DEMOGRAPHICS_SQL),
     (arrivals.arrivals_by_state, arrivals.ARRIVALS_BY_STATE_SQL),
+    (arrivals.stay_length_by_visa, arrivals.STAY_LENGTH_BY_VISA_SQL),
     (arrivals.arrivals_star_build, arrivals.FACT_ARRIVALS_SQL),
 ]
 
