@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.time import epoch_ms_to_timestamp
 from starloom.operators.relational import pick_per_key
 from starloom.plans.music import FACT_COLUMNS, LATEST_ORDER, PLAY_PAGE, build_fact, read_catalog
 from starloom.schemas import LISTEN_LOG, LOG_LINES
@@ -43,17 +44,19 @@ def _process_batch(catalog: DataFrame, warehouse: str):
         write_parquet(bad.withColumn("batch", tag), bad_path, partition_by=["batch"], dynamic=True)
         # Identical text is one line: the parsed fields, without the file, identify it.
         rows = good.drop("line_no").withColumn("file_name", F.lit(None).cast("string")).distinct()
-        fact = build_fact(rows.where(F.col("page") == PLAY_PAGE), catalog).withColumn(
-            "day", F.to_date("start_time"))
+        play_rows = rows.where(F.col("page") == PLAY_PAGE)
+        fact = build_fact(play_rows, catalog).withColumn("day", F.to_date("start_time"))
         if batch_id > 0:
             # Every batch writes the fact folder (an empty batch writes an empty
-            # file), so from the second batch on there is something to read.
-            days = [r[0] for r in fact.select("day").distinct().collect()]
+            # file), so from the second batch on there is something to read.  The
+            # days a batch touches come from its plays' times, without the catalog join.
+            day = F.to_date(epoch_ms_to_timestamp("ts"))
+            days = [r[0] for r in play_rows.select(day.alias("day")).distinct().collect()]
             earlier = (spark.read.parquet(fact_path)
                        .where(F.col("day").isin(days) & (F.col("batch") < tag)).select("day", "songplay_id"))
             fact = fact.join(earlier, ["day", "songplay_id"], "left_anti")
         write_parquet(fact.withColumn("batch", tag), fact_path, partition_by=["day", "batch"], dynamic=True)
-        named = rows.where((F.col("page") == PLAY_PAGE) & (F.col("userId") != ""))
+        named = play_rows.where(F.col("userId") != "")
         latest = pick_per_key(named, ["userId"], [*USER_COLUMNS[1:], *LATEST_ORDER[1:], "ts"], LATEST_ORDER)
         write_parquet(latest.withColumn("batch", tag), users_path, partition_by=["batch"], dynamic=True)
 
