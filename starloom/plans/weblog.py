@@ -113,6 +113,26 @@ LARGEST_RESPONSES_SQL = f"""
 SELECT endpoint, content_size FROM ({PARSED_REQUESTS_SQL}) ORDER BY content_size DESC, endpoint LIMIT 10
 """
 
+
+def build_error_rate_by_hour(requests: DataFrame) -> DataFrame:
+    """Per UTC hour: requests, client (4xx) and server (5xx) errors, and the share that failed.
+
+    One partial aggregate over the parsed requests; an hour holding most
+    traffic costs one row per task before the shuffle.
+    """
+    cls = (F.col("response_code") / 100).cast("int")
+    per_hour = requests.groupBy(F.date_trunc("hour", "date_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(cls == 4).alias("client_errors"),
+        F.count_if(cls == 5).alias("server_errors"))
+    return per_hour.withColumn(
+        "error_share", (F.col("client_errors") + F.col("server_errors")) / F.col("requests"))
+
+
+def error_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests and failures per UTC hour, to spot a bad deploy or an outage."""
+    return build_error_rate_by_hour(parsed_requests(_lines(spark, source_dir)))
+
+
 ENDPOINT_STATUS_MIX_SQL = f"""
 SELECT endpoint, count(*) AS requests,
        count(*) FILTER (WHERE response_code // 100 = 2) AS ok_2xx,
@@ -121,3 +141,12 @@ SELECT endpoint, count(*) AS requests,
        count(*) FILTER (WHERE response_code // 100 = 5) AS server_error_5xx
 FROM ({PARSED_REQUESTS_SQL}) GROUP BY endpoint
 """
+
+ERROR_RATE_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', date_time) AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE response_code // 100 = 4) AS client_errors,
+       count(*) FILTER (WHERE response_code // 100 = 5) AS server_errors,
+       (count(*) FILTER (WHERE response_code // 100 = 4) + count(*) FILTER (WHERE response_code // 100 = 5))
+           / count(*) AS error_share
+FROM ({PARSED_REQUESTS_SQL}) GROUP BY 1
+"""

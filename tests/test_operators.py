@@ -401,3 +401,18 @@ def test_stay_bands_keep_every_record_once(spark):
         ("unknown", "no arrival date"): (None, None, 1, None),
     }
     assert sum(v[2] for v in got.values()) == len(rows)
+
+
+def test_error_rate_by_hour_uses_each_line_offset(spark):
+    from starloom.plans.weblog import build_error_rate_by_hour, parsed_requests
+    # made-up log lines for the test; the last one does not parse and is left out
+    lines = [
+        'a - - [01/Jul/1995:23:30:00 -0400] "GET /x HTTP/1.0" 200 10',
+        'b - - [02/Jul/1995:03:59:59 +0000] "GET /y HTTP/1.0" 404 -',
+        'c - - [02/Jul/1995:05:10:00 +0100] "GET /z" 500 0',
+        'broken line',
+    ]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = {str(r.hour): (r.requests, r.client_errors, r.server_errors, r.error_share)
+           for r in build_error_rate_by_hour(parsed_requests(df)).collect()}
+    assert got == {"1995-07-02 03:00:00": (2, 1, 0, 0.5), "1995-07-02 04:00:00": (1, 0, 1, 1.0)}

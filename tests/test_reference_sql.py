@@ -60,6 +60,7 @@ CASES = [
     (weblog.top_endpoints, weblog.TOP_ENDPOINTS_SQL),
     (weblog.largest_responses, weblog.LARGEST_RESPONSES_SQL),
     (weblog.endpoint_status_mix, weblog.ENDPOINT_STATUS_MIX_SQL),
+    (weblog.error_rate_by_hour, weblog.ERROR_RATE_BY_HOUR_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (arrivals.fact_arrivals, arrivals.FACT_ARRIVALS_SQL),
     (arrivals.dim_demographics, arrivals.DIM_DEMOGRAPHICS_SQL),
