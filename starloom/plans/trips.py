@@ -90,6 +90,34 @@ def build_station_daily_balance(trips: DataFrame) -> DataFrame:
         "net", F.col("departures") - F.col("arrivals"))
 
 
+def build_station_hour_profile(trips: DataFrame) -> DataFrame:
+    """Per station and hour of day: departures and arrivals, in total and per day the station was active.
+
+    Each distinct trip is a departure at its start station (start time) and an
+    arrival at its end station (end time), in local wall-clock time.  A
+    station is active on a day with any departure or arrival.  Events with no
+    station or time are left out.  Events are counted per (station, day,
+    hour) with partial aggregates, so a station with a large share of trips
+    costs one row per cell and task before each shuffle.
+    """
+    sides = F.array(
+        F.struct(F.col("from_station_id").alias("station_id"), F.col("start_time").alias("event_time"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("to_station_id").alias("station_id"), F.col("end_time").alias("event_time"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr")))
+    events = trips.distinct().select(F.inline(sides)).where(F.col("station_id").isNotNull() & F.col("event_time").isNotNull())
+    cells = events.groupBy("station_id", F.to_date("event_time").alias("day"), F.hour("event_time").cast("int").alias("hour")).agg(
+        F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+    active = cells.select("station_id", "day").distinct().groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("active_days"))
+    per_hour = cells.groupBy("station_id", "hour").agg(
+        F.sum("departures").cast("long").alias("departures"), F.sum("arrivals").cast("long").alias("arrivals"))
+    return per_hour.join(active, "station_id").select(
+        "station_id", "hour", "departures", "arrivals", "active_days",
+        (F.col("departures") / F.col("active_days")).alias("avg_departures"),
+        (F.col("arrivals") / F.col("active_days")).alias("avg_arrivals"))
+
+
 def build_foreign_key_report(trips: DataFrame, stations: DataFrame) -> DataFrame:
     parts = []
     for col in ("from_station_id", "to_station_id"):
@@ -156,6 +184,11 @@ def youngest_rider(spark: SparkSession, source_dir: str, out_dir: str | None = N
     return stored.agg(F.max("birthyear").cast("int").alias("birthyear"))
 
 
+def station_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures and arrivals per station and hour of day, per active day, to schedule rebalancing runs."""
+    return build_station_hour_profile(_trips(spark, source_dir))
+
+
 def station_daily_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Departures minus arrivals per station and day, to plan where bikes must be moved."""
     return build_station_daily_balance(_trips(spark, source_dir))
@@ -226,3 +259,22 @@ UNION ALL
 SELECT 'to_station_id', count(*), count(*) = 0 FROM trips
 WHERE to_station_id IS NOT NULL AND to_station_id NOT IN (SELECT id FROM stations WHERE id IS NOT NULL)
 """
+
+STATION_HOUR_PROFILE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trips),
+e AS (
+    SELECT from_station_id AS station_id, start_time AS event_time, 1 AS dep, 0 AS arr FROM t
+    UNION ALL
+    SELECT to_station_id, end_time, 0, 1 FROM t
+),
+k AS (SELECT * FROM e WHERE station_id IS NOT NULL AND event_time IS NOT NULL),
+days AS (SELECT station_id, count(DISTINCT CAST(event_time AS DATE)) AS active_days FROM k GROUP BY 1),
+h AS (
+    SELECT station_id, CAST(hour(event_time) AS INT) AS hour, CAST(sum(dep) AS BIGINT) AS departures,
+           CAST(sum(arr) AS BIGINT) AS arrivals
+    FROM k GROUP BY 1, 2
+)
+SELECT h.station_id, hour, departures, arrivals, active_days,
+       departures / active_days AS avg_departures, arrivals / active_days AS avg_arrivals
+FROM h JOIN days USING (station_id)
+"""

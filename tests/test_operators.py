@@ -416,3 +416,22 @@ def test_error_rate_by_hour_uses_each_line_offset(spark):
     got = {str(r.hour): (r.requests, r.client_errors, r.server_errors, r.error_share)
            for r in build_error_rate_by_hour(parsed_requests(df)).collect()}
     assert got == {"1995-07-02 03:00:00": (2, 1, 0, 0.5), "1995-07-02 04:00:00": (1, 0, 1, 1.0)}
+
+
+def test_station_hour_profile_counts_each_side_once_per_distinct_trip(spark):
+    from starloom.plans.trips import build_station_hour_profile
+    t = dt.datetime
+    rows = [
+        (1, t(2019, 5, 1, 8, 10), t(2019, 5, 1, 8, 40), 10, 20),
+        (1, t(2019, 5, 1, 8, 10), t(2019, 5, 1, 8, 40), 10, 20),  # the same trip loaded twice
+        (2, t(2019, 5, 2, 8, 5), t(2019, 5, 2, 9, 5), 10, None),   # no end station: its arrival is left out
+        (3, t(2019, 5, 2, 17, 0), t(2019, 5, 2, 17, 30), 20, 10),
+    ]
+    df = spark.createDataFrame(rows, "trip_id long, start_time timestamp_ntz, end_time timestamp_ntz, "
+                                     "from_station_id int, to_station_id int")
+    got = {(r.station_id, r.hour): (r.departures, r.arrivals, r.active_days, r.avg_departures, r.avg_arrivals)
+           for r in build_station_hour_profile(df).collect()}
+    assert got == {
+        (10, 8): (2, 0, 2, 1.0, 0.0), (10, 17): (0, 1, 2, 0.0, 0.5),
+        (20, 8): (0, 1, 2, 0.0, 0.5), (20, 17): (1, 0, 2, 0.5, 0.0),
+    }
