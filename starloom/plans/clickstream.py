@@ -251,6 +251,20 @@ def build_late_arrival_profile(log: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_late") > 0, F.col("_late"))).alias("max_days_late"))
 
 
+def build_repeat_listeners_by_song(play_rows: DataFrame) -> DataFrame:
+    """Per song (title and artist): distinct known listeners and those who played it on two or more UTC days.
+
+    Distinct (song, listener, day) rows are shuffled on all of them, so a hot
+    song is spread over its listeners; days per listener and then listeners
+    per song are partial aggregates.
+    """
+    days = (play_rows.where((F.col("userId") != "") & F.col("song").isNotNull())
+            .select("song", "artist", "userId", _utc_day().alias("day")).distinct())
+    per_listener = days.groupBy("song", "artist", "userId").agg(F.count(F.lit(1)).alias("_days"))
+    return per_listener.groupBy("song", "artist").agg(
+        F.count(F.lit(1)).alias("listeners"), F.count_if(F.col("_days") >= 2).alias("repeat_listeners"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -349,6 +363,11 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_late_arrival_profile(_log(spark, source_dir))
 
 
+def repeat_listeners_by_song(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per song, listeners and those who came back to it on another day, to tell lasting songs from one-offs."""
+    return build_repeat_listeners_by_song(plays(_log(spark, source_dir)))
+
+
 INPUT_TABLES = (
     "listen_log", "log_lines", "song_catalog", "trips", "stations", "access_log",
     "arrivals", "city_demographics", "country_codes", "continents",
@@ -517,5 +536,15 @@ SELECT file_day, count(*) AS rows, count(*) FILTER (WHERE late > 0) AS late_rows
 FROM l GROUP BY file_day
 """
 
+REPEAT_LISTENERS_BY_SONG_SQL = f"""
+WITH d AS (
+    SELECT DISTINCT song, artist, userId, CAST(epoch_ms(ts) AS DATE) AS day
+    FROM {_PLAYS} WHERE userId <> '' AND song IS NOT NULL
+),
+u AS (SELECT song, artist, userId, count(*) AS days FROM d GROUP BY 1, 2, 3)
+SELECT song, artist, count(*) AS listeners, count(*) FILTER (WHERE days >= 2) AS repeat_listeners
+FROM u GROUP BY 1, 2
+"""
+
 TABLE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in INPUT_TABLES)

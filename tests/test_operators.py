@@ -435,3 +435,15 @@ def test_station_hour_profile_counts_each_side_once_per_distinct_trip(spark):
         (10, 8): (2, 0, 2, 1.0, 0.0), (10, 17): (0, 1, 2, 0.0, 0.5),
         (20, 8): (0, 1, 2, 0.0, 0.5), (20, 17): (1, 0, 2, 0.5, 0.0),
     }
+
+
+def test_repeat_listeners_need_two_distinct_days(spark):
+    day = 86_400_000
+    t0 = 1_750_000_000_000  # 2025-06-15 15:06 UTC
+    rows = [("u1", "S", "A", t0), ("u1", "S", "A", t0 + 1000), ("u2", "S", "A", t0), ("u2", "S", "A", t0 + day),
+            ("u3", "S", "B", t0), ("u3", "S", "B", t0 + 2 * day), ("", "S", "A", t0), ("", "S", "A", t0 + day),
+            ("u4", None, "A", t0)]
+    df = spark.createDataFrame(rows, "userId string, song string, artist string, ts long")
+    got = {(r.song, r.artist): (r.listeners, r.repeat_listeners)
+           for r in clickstream.build_repeat_listeners_by_song(df).collect()}
+    assert got == {("S", "A"): (2, 1), ("S", "B"): (1, 1)}

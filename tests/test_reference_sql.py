@@ -21,6 +21,7 @@ CASES = [
     (clickstream.session_length_by_level, clickstream.SESSION_LENGTH_BY_LEVEL_SQL),
     (clickstream.artist_reach_by_month, clickstream.ARTIST_REACH_BY_MONTH_SQL),
     (clickstream.late_arrival_profile, clickstream.LATE_ARRIVAL_PROFILE_SQL),
+    (clickstream.repeat_listeners_by_song, clickstream.REPEAT_LISTENERS_BY_SONG_SQL),
     (clickstream.plays_between_home_visits, clickstream.PLAYS_BETWEEN_HOME_VISITS_SQL),
     (clickstream.pages_not_visited_anonymous, clickstream.PAGES_NOT_VISITED_ANONYMOUS_SQL),
     (clickstream.female_listener_count, clickstream.FEMALE_LISTENER_COUNT_SQL),
