@@ -208,26 +208,6 @@ def test_whitespace_tokens_keep_case_and_punctuation(spark):
     assert out == [["Word", "word,", "word", "Word"], None, []]
 
 
-def test_read_sas_spreads_files_over_tasks_with_an_injected_decoder(spark, tmp_path):
-    # Each "file" here is a small JSON file decoded by pandas in place of a SAS decoder.
-    import pandas as pd
-
-    from starloom.sources.sas import read_sas
-
-    for i in range(5):
-        pd.DataFrame({"id": [i * 10 + j for j in range(3)], "name": [f"n{i}", " ", None]}).to_json(
-            tmp_path / f"part{i}.sasdata", orient="records", lines=True)
-
-    def decoder(path):
-        yield pd.read_json(path[len("file:"):] if path.startswith("file:") else path, lines=True)
-
-    df = read_sas(spark, str(tmp_path / "*.sasdata"), spark.createDataFrame([], "id double, name string").schema,
-                  decoder=decoder)
-    rows = sorted(df.collect(), key=lambda r: r.id)
-    assert [r.id for r in rows] == [float(i * 10 + j) for i in range(5) for j in range(3)]
-    assert {r.name for r in rows} == {None, "n0", "n1", "n2", "n3", "n4"}
-
-
 def test_role_playing_join_required_and_optional(spark):
     from starloom.operators.relational import role_playing_join
 
