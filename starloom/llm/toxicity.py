@@ -93,7 +93,7 @@ def _counted(vocabulary: np.ndarray):
             near = coarse[(terms >> np.uint64(44)).astype(np.int64)]
             terms, owner = terms[near], owner[near]
             at = np.searchsorted(vocabulary, terms)
-            found = np.r_[vocabulary, 0][at] == terms
+            found = np.append(vocabulary, np.uint64(0))[at] == terms
             key, n = np.unique(owner[found] * MOST_TERMS + at[found], return_counts=True)
             bounds = np.searchsorted(key // MOST_TERMS, np.arange(len(texts.offsets)))
             pairs = pa.StructArray.from_arrays([pa.array((key % MOST_TERMS).astype(np.int32)), pa.array(n.astype(np.int32))], ["term", "n"])
@@ -134,7 +134,7 @@ def build_index(examples: list[tuple[int, int, list[tuple[int, int]]]], idf: np.
     bounds = np.searchsorted(key[order], np.arange(len(idf) * blocks + 1))
     largest = np.zeros(len(idf) * blocks)
     np.maximum.at(largest, key, weight)
-    starts = np.lib.stride_tricks.sliding_window_view(bounds, 2)[:len(idf) * blocks].reshape(len(idf), blocks, 2)
+    starts = np.stack([bounds[:-1], bounds[1:]], 1).reshape(len(idf), blocks, 2)
     return ExampleIndex(idf, starts, example[order], weight[order], largest.reshape(len(idf), blocks), np.array([v[0] for v in vectors]), np.array([v[1] for v in vectors]))
 
 
