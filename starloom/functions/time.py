@@ -84,8 +84,3 @@ def sas_date(col: str | Column) -> Column:
     days = _c(col).cast("string").try_cast("double")
     ok = days.between(F.lit(-715_509.0), F.lit(2_936_549.999))
     return F.when(ok, F.date_add(F.lit(SAS_EPOCH).cast("date"), days.cast("long").cast("int")))
-
-
-def month_start(col: str | Column) -> Column:
-    """First day of the calendar month of a date or timestamp."""
-    return F.trunc(F.to_date(_c(col)), "month")

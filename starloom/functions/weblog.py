@@ -14,8 +14,8 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 LOG_DATE_FORMAT = "dd/MMM/yyyy"
 
 
-def _group(line: Column, i: int) -> Column:
-    return F.regexp_extract(line, COMMON_LOG_FORMAT, i)
+# No field holds a blank, so the fields of a matched line can be written side by side and split again.
+FIELDS_APART = " ".join(f"${i}" for i in range(1, 11))
 
 
 def access_log_fields(col: str | Column) -> dict[str, Column]:
@@ -26,22 +26,24 @@ def access_log_fields(col: str | Column) -> dict[str, Column]:
     protocol is NULL.  The fields are meaningful only where ``parsed`` is true.
     """
     line = F.col(col) if isinstance(col, str) else col
-    stamp = _group(line, 4)
-    date_time = F.try_to_timestamp(F.concat_ws(" ", stamp, _group(line, 5)), F.lit(LOG_TIME_FORMAT))
+    matched_line = F.regexp_replace(line, COMMON_LOG_FORMAT, FIELDS_APART)
+    fields = F.split(F.rtrim(matched_line, F.lit("\n")), " ")
+    stamp = F.get(fields, F.lit(3))
+    date_time = F.try_to_timestamp(F.concat_ws(" ", stamp, F.get(fields, F.lit(4))), F.lit(LOG_TIME_FORMAT))
     local_date = F.to_date(F.try_to_timestamp(F.substring(stamp, 1, 11), F.lit(LOG_DATE_FORMAT)))
-    size = _group(line, 10)
-    protocol = _group(line, 8)
-    matched = F.coalesce(line.rlike(COMMON_LOG_FORMAT), F.lit(False))
+    size = F.get(fields, F.lit(9))
+    protocol = F.get(fields, F.lit(7))
+    matched = F.coalesce(matched_line != line, F.lit(False))
     return {
-        "host": _group(line, 1),
-        "client_identd": _group(line, 2),
-        "user_id": _group(line, 3),
+        "host": F.get(fields, F.lit(0)),
+        "client_identd": F.get(fields, F.lit(1)),
+        "user_id": F.get(fields, F.lit(2)),
         "date_time": date_time,
         "local_date": local_date,
-        "method": _group(line, 6),
-        "endpoint": _group(line, 7),
+        "method": F.get(fields, F.lit(5)),
+        "endpoint": F.get(fields, F.lit(6)),
         "protocol": F.when(protocol != "", protocol),
-        "response_code": _group(line, 9).try_cast("int"),
+        "response_code": F.get(fields, F.lit(8)).try_cast("int"),
         "content_size": F.when(size == "-", F.lit(0).cast("long")).otherwise(size.try_cast("long")),
         "parsed": matched & date_time.isNotNull() & (size.try_cast("long").isNotNull() | (size == "-")),
     }

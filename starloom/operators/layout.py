@@ -34,11 +34,6 @@ def distribute_and_sort(
     return spark.table(table)
 
 
-def even_distribution(df: DataFrame, partitions: int) -> DataFrame:
-    """EVEN distribution: round-robin rows over ``partitions``."""
-    return df.repartition(partitions)
-
-
 def clustered(df: DataFrame, partition_key: Sequence[str], clustering: Sequence[str] = ()) -> DataFrame:
     """Rows hash-placed by ``partition_key`` and ordered by key and clustering columns within files."""
     return df.repartition(*partition_key).sortWithinPartitions(*partition_key, *clustering)

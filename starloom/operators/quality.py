@@ -97,7 +97,7 @@ def schema_mismatches(spark: SparkSession, table: str, observed: StructType, exp
 
 def raise_on_failure(report: DataFrame, passed: str = "passed") -> None:
     """Raise :class:`DataQualityError` listing the failed rows of a check report."""
-    failed = report.where(~F.col(passed)).limit(20).collect()
+    failed = report.where(~F.col(passed)).collect()
     if failed:
         raise DataQualityError("data-quality checks failed: " + "; ".join(str(r.asDict()) for r in failed))
 

@@ -6,25 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType, BinaryType, BooleanType, ByteType, DataType, DateType, DecimalType, FloatType, IntegerType, MapType,
-    ShortType, StringType, StructType,
-)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows collapse to one (partial, then final hash aggregate)."""
-    return df.distinct()
-
-
-def drop_missing(df: DataFrame, cols: Sequence[str], empty_is_missing: bool = True) -> DataFrame:
-    """Remove rows whose key columns are NULL, or '' when ``empty_is_missing``."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-        if empty_is_missing and dict(df.dtypes)[c] == "string":
-            cond = cond & (F.col(c) != F.lit(""))
-    return df.where(cond)
 
 
 def pick_per_key(
@@ -50,16 +31,6 @@ def pick_per_key(
     return out.select(*keys, *[F.col(f"_picked.{v}").alias(v) for v in values])
 
 
-def rows_at_key_max(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Rows whose ``ts`` equals their key's maximum; ties are all kept.
-
-    The maximum is a partial aggregate joined back on the key, so a hot key
-    is reduced on the map side and AQE can split the join.
-    """
-    top = df.groupBy(*keys).agg(F.max(ts).alias("_max_ts"))
-    return (df.join(top, list(keys)).where(F.col(ts) == F.col("_max_ts")).drop("_max_ts"))
-
-
 def first_match_lookup(
     left: DataFrame,
     right: DataFrame,
@@ -93,19 +64,6 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: dict[str, str], keep: Sequ
     return df.join(lk, cond, "left").drop(*[f"_k{i}" for i in range(len(rkeys))])
 
 
-def chain_join(base: DataFrame, steps: Sequence[tuple[DataFrame, str | list[str], str]]) -> DataFrame:
-    """Follow foreign keys through several tables: ``[(table, on, how), ...]``."""
-    out = base
-    for table, on, how in steps:
-        out = out.join(table, on, how)
-    return out
-
-
-def join_to_aggregate(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
-    """A table joined to its own grouped result on the grouping keys."""
-    return df.join(df.groupBy(*keys).agg(*aggs), list(keys))
-
-
 def anti_join_not_in(df: DataFrame, col: str, sub: DataFrame, sub_col: str) -> DataFrame:
     """Rows whose ``col`` is NOT IN the values of ``sub_col``, with SQL's NULL rules.
 
@@ -148,46 +106,6 @@ def rows_equal_to_max(df: DataFrame, measure: str) -> DataFrame:
     return df.where(F.col(measure) == df.agg(F.max(measure)).scalar())
 
 
-def _fixed_width(kind: DataType) -> int:
-    # Bytes of fixed-width values: 1 for byte and boolean, 2 short, 4 int, float and date, decimals up to 18 digits 8
-    # and wider 16; every other fixed type (long, double, timestamps, intervals) 8.
-    if isinstance(kind, (ByteType, BooleanType)):
-        return 1
-    if isinstance(kind, ShortType):
-        return 2
-    if isinstance(kind, (IntegerType, FloatType, DateType)):
-        return 4
-    if isinstance(kind, DecimalType):
-        return 8 if kind.precision <= 18 else 16
-    return 8
-
-
-def row_bytes(df: DataFrame) -> Column:
-    """Bytes one row of ``df`` holds: text and binary by length, fixed-width types by width, nested by JSON length."""
-    parts = []
-    for field in df.schema.fields:
-        col, kind = F.col(field.name), field.dataType
-        if isinstance(kind, (StringType, BinaryType)):
-            parts.append(F.coalesce(F.octet_length(col), F.lit(0)))
-        elif isinstance(kind, (ArrayType, MapType, StructType)):
-            parts.append(F.coalesce(F.octet_length(F.to_json(F.struct(col))), F.lit(0)))
-        else:
-            parts.append(F.lit(_fixed_width(kind)))
-    return sum(parts, F.lit(8)).cast("long")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000, max_bytes: int = 32 * 1024 * 1024) -> DataFrame:
-    """Hint a broadcast only after measuring the side; otherwise leave the join to the planner.
-
-    One aggregate counts the rows and sums their bytes.  Beyond ``max_rows``
-    or ``max_bytes`` the side is joined by a shuffle (or by AQE's own runtime
-    choice), so a dimension that grows with the data, or has a few very wide
-    rows, never overwhelms executors.
-    """
-    rows, size = df.agg(F.count(F.lit(1)), F.sum(row_bytes(df))).first()
-    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
-
-
 def role_playing_join(df: DataFrame, lookup: DataFrame, key: str, roles: dict[str, tuple[str, bool]],
                       take: Sequence[str]) -> DataFrame:
     """Join one lookup several times, once per role.

@@ -32,7 +32,8 @@ def running_marker_count(
     """
     flag = F.when(marker, F.lit(1)).otherwise(F.lit(0)).cast("long")
     bucket = F.floor(F.col(ts) / F.lit(bucket_ms)).cast("long")
-    base = df.withColumn("_flag", flag).withColumn("_bucket", bucket)
+    # Rows without a time have no place in the order; leaving them out here lets both branches share one exchange.
+    base = df.withColumn("_flag", flag).withColumn("_bucket", bucket).where(F.col("_bucket").isNotNull())
     totals = base.groupBy(*keys, "_bucket").agg(F.sum("_flag").alias("_bucket_markers"))
     bucket_order = F.col("_bucket").desc() if newest_first else F.col("_bucket").asc()
     before = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import dense_index, number_within_key
-from starloom.operators.relational import broadcast_if_small
 
 
 def to_1nf(df: DataFrame, array_col: str, element: str) -> DataFrame:
@@ -41,13 +40,11 @@ def to_3nf(header: DataFrame, attr: str, id_col: str) -> tuple[DataFrame, DataFr
     """``(lookup, header)``: distinct ``attr`` values numbered 1, 2, ... in byte order, and the
     header with ``id_col`` in place of ``attr``.
 
-    Numbering is distributed (ranges numbered in parallel and offset), and
-    the lookup joins back with a broadcast only when it is small.
+    Numbering is distributed: ranges are numbered in parallel and offset.
     """
     lookup = dense_index(header, [attr], id_col).select(id_col, F.col(attr).alias("_value"))
     cols = [id_col if c == attr else c for c in header.columns]
-    small = broadcast_if_small(lookup)
-    rewritten = header.join(small, header[attr].eqNullSafe(small["_value"])).select(*cols)
+    rewritten = header.join(lookup, header[attr].eqNullSafe(lookup["_value"])).select(*cols)
     return lookup.withColumnRenamed("_value", attr), rewritten
 
 

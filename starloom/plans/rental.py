@@ -106,26 +106,22 @@ def _year_of(key: str = "date_key") -> F.Column:
 
 def sales_cells(fact: DataFrame, dim_movie: DataFrame, dim_customer: DataFrame,
                 movie_cols: Sequence[str] = (), customer_cols: Sequence[str] = (),
-                date_parts: Sequence[str] = ()) -> DataFrame:
-    """The fact summed per movie, customer and date part, then joined to the named attributes.
+                date_parts: Sequence[str] = (), where: F.Column | None = None) -> DataFrame:
+    """Revenue by the named attributes and date parts.
 
-    Summing before the joins reduces the rows that travel to the dimension
-    joins to one per (key, date part) combination.
+    Each dimension is joined once, with the attributes asked for, and ``where``
+    restricts them before the join. The fact is then summed by the output
+    columns in every task before anything is shuffled for the sum.
     """
     parts = {"day": _day_of(), "month": _month_of(), "year": _year_of()}
-    keys = []
+    rows = fact.select("movie_key", "customer_key", "sales_amount", *[parts[p].alias(p) for p in date_parts])
     if movie_cols:
-        keys.append("movie_key")
+        rows = rows.join(dim_movie.select("movie_key", *movie_cols), "movie_key")
     if customer_cols:
-        keys.append("customer_key")
-    grouped = fact.groupBy(*keys, *[parts[p].alias(p) for p in date_parts]).agg(
-        F.sum("sales_amount").alias("revenue"))
-    if movie_cols:
-        grouped = grouped.join(dim_movie.select("movie_key", *movie_cols), "movie_key").drop("movie_key")
-    if customer_cols:
-        grouped = grouped.join(dim_customer.select("customer_key", *customer_cols), "customer_key").drop(
-            "customer_key")
-    return grouped
+        rows = rows.join(dim_customer.select("customer_key", *customer_cols), "customer_key")
+    if where is not None:
+        rows = rows.where(where)
+    return rows.groupBy(*date_parts, *movie_cols, *customer_cols).agg(F.sum("sales_amount").alias("revenue"))
 
 
 def cuboid(fact: DataFrame, dim_movie: DataFrame, dim_customer: DataFrame, place: str = "city",
@@ -135,32 +131,26 @@ def cuboid(fact: DataFrame, dim_movie: DataFrame, dim_customer: DataFrame, place
     ``place`` is ``city`` (base cuboid), ``country`` (roll-up) or ``district``
     (drill-down); ``where`` restricts rows before grouping (slice, dice).
     """
-    cells = sales_cells(fact, dim_movie, dim_customer, ["rating"], [place], ["day"])
-    if where is not None:
-        cells = cells.where(where)
-    grouped = cells.groupBy("day", "rating", place).agg(F.sum("revenue").alias("revenue"))
+    grouped = sales_cells(fact, dim_movie, dim_customer, ["rating"], [place], ["day"], where)
     return _revenue(top_k(grouped, k, [F.col("revenue").desc_nulls_first(), F.col("day").asc_nulls_last(), F.col("rating").asc_nulls_last(),
                                        F.col(place).asc_nulls_last()]).select("day", "rating", place, "revenue"))
 
 
 def top_titles(fact: DataFrame, dim_movie: DataFrame, k: int = 10) -> DataFrame:
-    cells = sales_cells(fact, dim_movie, None, ["title"])
-    grouped = cells.groupBy("title").agg(F.sum("revenue").alias("revenue"))
+    grouped = sales_cells(fact, dim_movie, None, ["title"])
     return _revenue(top_k(grouped, k, [F.col("revenue").desc_nulls_first(), F.col("title").asc_nulls_last()]))
 
 
 def top_cities(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> DataFrame:
-    cells = sales_cells(fact, None, dim_customer, (), ["city"])
-    grouped = cells.groupBy("city").agg(F.sum("revenue").alias("revenue"))
+    grouped = sales_cells(fact, None, dim_customer, (), ["city"])
     return _revenue(top_k(grouped, k, [F.col("revenue").desc_nulls_first(), F.col("city").asc_nulls_last()]))
 
 
 def revenue_title_city_month(fact: DataFrame, dim_movie: DataFrame, dim_customer: DataFrame,
                              k: int = 10) -> DataFrame:
-    cells = sales_cells(fact, dim_movie, dim_customer, ["title"], ["city"], ["month"])
-    grouped = cells.groupBy("title", "city", "month").agg(F.sum("revenue").alias("revenue"))
+    grouped = sales_cells(fact, dim_movie, dim_customer, ["title"], ["city"], ["month"])
     return _revenue(top_k(grouped, k, [F.col("month").asc_nulls_last(), F.col("revenue").desc_nulls_first(), F.col("title").asc_nulls_last(),
-                                       F.col("city").asc_nulls_last()]))
+                                       F.col("city").asc_nulls_last()]).select("title", "city", "month", "revenue"))
 
 
 def _month_country(fact: DataFrame, dim_customer: DataFrame, with_year: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ category, brand), ``supplier`` and ``customer`` (key, city, region).
 Layout: ``lineorder`` and ``part`` are bucketed alike on the part key, so
 their join needs no shuffle; ``lineorder`` is sorted by order date inside
 each bucket, so a date range skips row groups by their min/max statistics.
-Small dimensions are broadcast at join time after a size check.
+How the small dimensions are joined is left to the planner.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.layout import distribute_and_sort
-from starloom.operators.relational import broadcast_if_small
 from starloom.sources.files import write_parquet
 
 LINEORDER_COLUMNS = (
@@ -27,8 +26,12 @@ LINEORDER_COLUMNS = (
 
 
 def lay_out(spark: SparkSession, tables: dict[str, DataFrame], root: str, database: str,
-            buckets: int = 16, plain_copies: bool = True) -> dict[str, DataFrame]:
-    """Write the laid-out tables (bucketed, sorted) and, optionally, plain copies for comparison."""
+            buckets: int | None = None, plain_copies: bool = True) -> dict[str, DataFrame]:
+    """Write the laid-out tables (bucketed, sorted) and, optionally, plain copies for comparison.
+
+    There are as many buckets as the session has shuffle partitions, unless ``buckets`` is given.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     out = {
         "lineorder": distribute_and_sort(tables["lineorder"], spark, f"{database}.lineorder",
@@ -57,8 +60,7 @@ def one_dim(lineorder: DataFrame, year: int = 1997) -> DataFrame:
 def two_dim(lineorder: DataFrame, part: DataFrame, supplier: DataFrame, category: str, region: str) -> DataFrame:
     """Revenue by year and brand for one part category and one supplier region."""
     parts = part.where(F.col("category") == category).select(F.col("p_partkey").alias("lo_partkey"), "brand")
-    supps = broadcast_if_small(supplier.where(F.col("region") == region).select(
-        F.col("s_suppkey").alias("lo_suppkey")))
+    supps = supplier.where(F.col("region") == region).select(F.col("s_suppkey").alias("lo_suppkey"))
     lines = lineorder.join(parts, "lo_partkey").join(supps, "lo_suppkey", "left_semi")
     return lines.groupBy((F.col("lo_orderdate") / 10000).cast("int").alias("year"), "brand").agg(
         F.sum("lo_revenue").cast("decimal(28,2)").alias("revenue")).select("revenue", "year", "brand")
@@ -68,10 +70,10 @@ def drill(lineorder: DataFrame, customer: DataFrame, supplier: DataFrame, cities
           year: int, month: int) -> DataFrame:
     """Revenue between customers and suppliers of the given cities in one month, by city pair and year."""
     lo, hi = year * 10000 + month * 100 + 1, year * 10000 + month * 100 + 31
-    cust = broadcast_if_small(customer.where(F.col("city").isin(cities)).select(
-        F.col("c_custkey").alias("lo_custkey"), F.col("city").alias("c_city")))
-    supp = broadcast_if_small(supplier.where(F.col("city").isin(cities)).select(
-        F.col("s_suppkey").alias("lo_suppkey"), F.col("city").alias("s_city")))
+    cust = customer.where(F.col("city").isin(cities)).select(
+        F.col("c_custkey").alias("lo_custkey"), F.col("city").alias("c_city"))
+    supp = supplier.where(F.col("city").isin(cities)).select(
+        F.col("s_suppkey").alias("lo_suppkey"), F.col("city").alias("s_city"))
     lines = lineorder.where(F.col("lo_orderdate").between(lo, hi)).join(cust, "lo_custkey").join(supp, "lo_suppkey")
     out = lines.groupBy("c_city", "s_city", (F.col("lo_orderdate") / 10000).cast("int").alias("year")).agg(
         F.sum("lo_revenue").cast("decimal(28,2)").alias("revenue"))

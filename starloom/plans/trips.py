@@ -48,13 +48,19 @@ def load_months(trips: DataFrame, first: str, last: str, target: str) -> None:
     """Load each month of the range into its own partition, replacing only those months.
 
     One job covers the whole range.  Dynamic partition overwrite replaces
-    exactly the months present and leaves the others, so loading one month
-    again, or the whole range again, gives the same table.  Rows are range
+    exactly the months present, and months of the range that have no trips any
+    more are emptied, so loading one month again, or the whole range again,
+    gives the same table.  Rows are range
     partitioned on the start time, so each task writes into one or two month
     folders and a busy month is split over several tasks.
     """
     rows = trips_in_months(trips, first, last)
     write_parquet(rows.repartitionByRange("start_time"), target, partition_by=["year", "month"], dynamic=True)
+    low, high = _month(first), _month(last)
+    loaded = trips.sparkSession.read.schema(rows.schema).parquet(target).select("year", "month").where(
+        (F.col("year") * 100 + F.col("month")).between(low.year * 100 + low.month, high.year * 100 + high.month))
+    for year, month in loaded.distinct().join(rows.select("year", "month").distinct(), ["year", "month"], "left_anti").collect():
+        write_parquet(rows.drop("year", "month").limit(0), f"{target}/year={year}/month={month}")
 
 
 def build_station_traffic(trips: DataFrame) -> DataFrame:
@@ -166,12 +172,12 @@ def trips_load_and_validate(spark: SparkSession, source_dir: str, out_dir: str |
     return report
 
 
-def station_traffic(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def station_traffic(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                    database: str = "bikeshare") -> DataFrame:
     """Departures and arrivals per station; replaces the station_traffic table."""
     root = out_dir or run_dir(spark, "trips")
-    db = f"bikeshare_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    return replace_table_as(build_station_traffic(_trips(spark, source_dir)), f"{db}.station_traffic",
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return replace_table_as(build_station_traffic(_trips(spark, source_dir)), f"{database}.station_traffic",
                             f"{root}/station_traffic")
 
 

@@ -43,24 +43,23 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def scale_settings(total_cores: int, input_bytes: int, split_bytes: int = 256 * 1024 * 1024,
-                   shuffle_bytes: int = 512 * 1024 * 1024, max_shuffle_partitions: int = 50_000) -> dict[str, str]:
+                   shuffle_bytes: int = 512 * 1024 * 1024) -> dict[str, str]:
     """Session settings for a large run, sized from the cluster's cores and the bytes the jobs read.
 
     * Scans split files into ``split_bytes`` pieces, so a 100 TB read is
       about 400,000 tasks of a size every executor holds.
     * Shuffles start with one partition per ``shuffle_bytes`` of input (at
-      least two per core, at most ``max_shuffle_partitions``, beyond which
-      the count of shuffle blocks, maps times reducers, costs more than it
-      saves); adaptive execution then merges small partitions and splits
-      skewed join and rebalance partitions at run time from measured sizes.
+      least two per core); adaptive execution then merges small partitions
+      and splits skewed join and rebalance partitions at run time from
+      measured sizes. Larger ``shuffle_bytes`` give fewer, larger partitions.
     * The planner broadcasts a join side only below 64 MiB measured at run
-      time; jobs that hint a broadcast measure the side first.
+      time.
     * Times are UTC, as every job assumes.
 
     Apply with ``SparkSession.builder.config(map=scale_settings(...))`` or
     ``spark.conf.set`` for each item.
     """
-    partitions = min(max(2 * total_cores, -(-input_bytes // shuffle_bytes)), max(max_shuffle_partitions, 2 * total_cores))
+    partitions = max(2 * total_cores, -(-input_bytes // shuffle_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

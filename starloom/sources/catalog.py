@@ -82,7 +82,7 @@ def swap_table(spark: SparkSession, table: str, df: DataFrame, root: str, versio
 
 def reset_tables(spark: SparkSession, database: str, tables: dict[str, tuple[StructType, str]],
                  drop: bool = True) -> None:
-    """Create a namespace and its tables idempotently; ``drop`` removes existing tables first.
+    """Create a namespace and its tables idempotently; ``drop`` replaces existing tables by empty ones.
 
     ``tables`` maps a table name to its schema and folder.
     """
@@ -91,6 +91,8 @@ def reset_tables(spark: SparkSession, database: str, tables: dict[str, tuple[Str
         if drop:
             spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         create_table_if_missing(spark, f"{database}.{name}", schema, location)
+        if drop:  # dropping an external table keeps its files
+            load_table(spark, f"{database}.{name}", spark.createDataFrame([], schema), overwrite=True)
 
 
 LOAD_MODES = ("truncate", "append")

@@ -4,38 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from starloom.schemas import LISTEN_LOG
 
-CORRUPT = "_corrupt_record"
-
-
-def _parse_schema(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(CORRUPT, StringType())])
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json_line(value: str | Column, schema: StructType = LISTEN_LOG) -> tuple[Column, Column]:
     """``(record, good)`` for one JSON text per row.
 
-    ``record`` is the struct parsed with the declared schema.  ``good`` is
-    false when the text is not exactly one JSON object, or when a field of a
-    numeric type holds anything but a JSON number of that type or null (for
-    example a quoted number).  Unknown fields are ignored and missing ones are
-    NULL; neither makes a line bad.
+    ``record`` is a struct with the declared fields.  ``good`` is false when
+    the text is not exactly one JSON object, or when a field of a numeric type
+    holds anything but a JSON number or null (for example a quoted number).
+    Numbers may be written in any way, such as ``1.5e12``; one that its type
+    cannot hold is NULL.  Unknown fields are ignored and missing ones are NULL;
+    neither makes a line bad.
     """
     v = F.col(value) if isinstance(value, str) else value
-    record = F.from_json(v, _parse_schema(schema),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    # Wrapping the text in [] and counting elements rejects trailing content
-    # after the object, which the record parser would silently skip.
-    one_value = F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == F.lit(1)
-    is_object = F.ltrim(v).startswith("{")
-    good = F.coalesce(
-        record.isNotNull() & record.getField(CORRUPT).isNull() & one_value & is_object,
-        F.lit(False),
-    )
-    return record, good
+    numeric = [f.name for f in schema.fields if isinstance(f.dataType, NumericType)]
+    texts = F.from_json(v, StructType([StructField(f.name, StringType() if f.name in numeric else f.dataType) for f in schema.fields]), STRICT)
+
+    def field(f: StructField) -> Column:
+        text = texts.getField(f.name)
+        if f.name not in numeric:
+            return text.alias(f.name)
+        return F.coalesce(text.try_cast(f.dataType), text.try_cast("double").try_cast(f.dataType)).alias(f.name)
+
+    parsed = F.try_parse_json(v)
+    # Wrapping the text in [] and counting elements rejects content after the object.
+    good = (F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1) & F.schema_of_variant(parsed).startswith("OBJECT")
+    for name in numeric:
+        kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+        good = good & F.coalesce(kind.rlike("^(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.lit(True))
+    return F.struct(*map(field, schema.fields)), F.coalesce(good, F.lit(False))
 
 
 def split_log_lines(lines: DataFrame, value: str = "value", schema: StructType = LISTEN_LOG,
@@ -51,11 +53,3 @@ def split_log_lines(lines: DataFrame, value: str = "value", schema: StructType =
     ok = marked.where("_good").select(*keep, *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])
     bad = marked.where(~F.col("_good")).select(*keep, F.col(value))
     return ok, bad
-
-
-def parsed_lines(lines: DataFrame, value: str = "value", schema: StructType = LISTEN_LOG,
-                 keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Every line with a ``good`` flag and its parsed fields (NULL where bad)."""
-    record, good = parse_json_line(value, schema)
-    return lines.select(*keep, F.col(value), good.alias("good"),
-                        *[F.when(good, record.getField(f.name)).alias(f.name) for f in schema.fields])

@@ -21,11 +21,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.time import epoch_ms_to_timestamp
 from starloom.operators.relational import pick_per_key
 from starloom.plans.music import FACT_COLUMNS, LATEST_ORDER, PLAY_PAGE, build_fact, read_catalog
-from starloom.schemas import LISTEN_LOG, LOG_LINES
+from starloom.schemas import LISTEN_LOG, LOG_LINES, STAR
 from starloom.session import run_dir, use_utc
 from starloom.sources.files import write_parquet
 from starloom.sources.logs import split_log_lines
@@ -47,12 +48,11 @@ def _process_batch(catalog: DataFrame, warehouse: str):
         play_rows = rows.where(F.col("page") == PLAY_PAGE)
         fact = build_fact(play_rows, catalog).withColumn("day", F.to_date("start_time"))
         if batch_id > 0:
-            # Every batch writes the fact folder (an empty batch writes an empty
-            # file), so from the second batch on there is something to read.  The
-            # days a batch touches come from its plays' times, without the catalog join.
+            # The folder can hold no file yet, so it is read with a schema. The days a
+            # batch touches come from its plays' times, without the catalog join.
             day = F.to_date(epoch_ms_to_timestamp("ts"))
             days = [r[0] for r in play_rows.select(day.alias("day")).distinct().collect()]
-            earlier = (spark.read.parquet(fact_path)
+            earlier = (spark.read.schema(fact.withColumn("batch", tag).schema).parquet(fact_path)
                        .where(F.col("day").isin(days) & (F.col("batch") < tag)).select("day", "songplay_id"))
             fact = fact.join(earlier, ["day", "songplay_id"], "left_anti")
         write_parquet(fact.withColumn("batch", tag), fact_path, partition_by=["day", "batch"], dynamic=True)
@@ -64,7 +64,7 @@ def _process_batch(catalog: DataFrame, warehouse: str):
 
 
 def start_incremental_load(spark: SparkSession, landing: str, catalog: DataFrame, warehouse: str,
-                           checkpoint: str, files_per_batch: int = 1):
+                           checkpoint: str, files_per_batch: int = 1000):
     """Start the stream over ``landing`` (a folder or glob of log-line Parquet files).
 
     Runs every file available now, in order, and stops; call it again when
@@ -78,19 +78,20 @@ def start_incremental_load(spark: SparkSession, landing: str, catalog: DataFrame
 
 
 def current_fact(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse}/songplays").select(*FACT_COLUMNS)
+    return spark.read.schema(STAR["songplays"]).parquet(f"{warehouse}/songplays").select(*FACT_COLUMNS)
 
 
 def current_users(spark: SparkSession, warehouse: str) -> DataFrame:
     """Users resolved from all batches' candidates: the latest play wins."""
-    cands = spark.read.parquet(f"{warehouse}/user_candidates")
+    schema = StructType([LISTEN_LOG[c] for c in dict.fromkeys([*USER_COLUMNS, *LATEST_ORDER])])
+    cands = spark.read.schema(schema).parquet(f"{warehouse}/user_candidates")
     picked = pick_per_key(cands, ["userId"], list(USER_COLUMNS[1:]), list(LATEST_ORDER))
     return picked.select(F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
                          F.col("lastName").alias("last_name"), "gender", "level")
 
 
 def current_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse}/quarantine").select("file_name", "line_no", "value")
+    return spark.read.schema(LOG_LINES).parquet(f"{warehouse}/quarantine").select(*LOG_LINES.names)
 
 
 def incremental_star_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from starloom.operators.quality import DataQualityError
 from starloom.plans import clickstream, music, star_loads, trips
+from starloom.plans.star_loads import load_day, upsert_files
+from starloom.plans.trips import load_months
 from starloom.schemas import LISTEN_LOG
+from starloom.sources.catalog import reset_tables
 from starloom.sources.logs import split_log_lines
 from starloom.streaming import incremental
+from starloom.streaming.incremental import current_fact, current_users, start_incremental_load
 from util import rows_of
 
 
@@ -139,3 +143,64 @@ def test_key_skew_profile_within_allowed_error(spark, sf001):
     for k, share in true.items():
         if share >= 0.05:
             assert k in got
+
+
+def test_bad_log_lines_are_told_by_their_json(spark):
+    # Log lines made up for this test, with whether each is good.
+    lines = {'{"ts":1.76e12}': True, '{"itemInSession":3000000000}': True, '{"length":"NaN"}': False, "{'ts':1}": False,
+             '\t{"ts":5} ': True, '{"ts":"5"}': False, '{"ts":null,"other":[1]}': True, '{"length":NaN}': False, "{}": True,
+             '{"ts":1} x': False, '{"ts":1}{"ts":2}': False, "[1]": False, "7": False, "": False, '{"ts":true}': False, '{"artist":"x","ts":7': False}
+    rows = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)] + [("f", 99, None)], "file_name string, line_no int, value string")
+    good, bad = split_log_lines(rows)
+    assert {r.line_no for r in good.collect()} == {i for i, ok in enumerate(lines.values()) if ok}
+    assert {r.line_no for r in bad.collect()} == {i for i, ok in enumerate(lines.values()) if not ok} | {99}
+    assert {r.line_no: r.ts for r in good.collect()}[0] == 1_760_000_000_000
+
+
+def test_a_month_without_trips_any_more_is_emptied(spark, sf001, tmp_path):
+    trips = spark.read.parquet(f"{sf001}/trips.parquet")
+    low, high = trips.selectExpr("date_format(min(start_time), 'yyyy-MM')", "date_format(max(start_time), 'yyyy-MM')").first()
+    target = str(tmp_path / "trips")
+    load_months(trips, low, high, target)
+    before = {tuple(r)[:2]: r["count"] for r in spark.read.parquet(target).groupBy("year", "month").count().collect()}
+    gone = sorted(before)[1]
+    load_months(trips.where(f"month(start_time) != {gone[1]}"), low, high, target)
+    after = {tuple(r)[:2]: r["count"] for r in spark.read.parquet(target).groupBy("year", "month").count().collect()}
+    assert after == {k: n for k, n in before.items() if k[1] != gone[1]}
+
+
+def test_a_day_corrected_to_hold_no_plays_loses_its_facts(spark, sf001, tmp_path):
+    log, catalog = spark.read.parquet(f"{sf001}/listen_log.parquet"), spark.read.parquet(f"{sf001}/song_catalog.parquet")
+    first, second = ("2025-06-01", "2025-06-02")
+    for day in (first, second):
+        load_day(spark, log, catalog, day, str(tmp_path))
+    other = spark.read.parquet(f"{tmp_path}/songplays").where(f"load_day = '{second}'").count()
+    load_day(spark, log.where(f"page != 'NextSong' or file_name not like '%{first}%'"), catalog, first, str(tmp_path))
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/songplays").groupBy(F.col("load_day").cast("string")).count().collect()] == [(second, other)]
+
+
+def test_stream_goes_on_after_a_first_batch_without_plays(spark, sf001, tmp_path):
+    catalog, lines = spark.read.parquet(f"{sf001}/song_catalog.parquet"), spark.read.parquet(f"{sf001}/log_lines.parquet")
+    landing, warehouse = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    for part in (lines.where("value not like '%NextSong%'"), lines.where("value like '%NextSong%'")):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        start_incremental_load(spark, landing, catalog, warehouse, str(tmp_path / "checkpoint")).awaitTermination()
+    assert current_fact(spark, warehouse).count() > 0 and current_users(spark, warehouse).count() > 0
+
+
+def test_second_upsert_leaves_the_old_fact_files(spark, sf001, tmp_path):
+    log, catalog = spark.read.parquet(f"{sf001}/listen_log.parquet"), spark.read.parquet(f"{sf001}/song_catalog.parquet")
+    upsert_files(spark, log.where("file_name < 'log_data/2025/09'"), catalog, str(tmp_path), "upsert_twice")
+    before = set(spark.table("upsert_twice.songplays").inputFiles())
+    upsert_files(spark, log, catalog, str(tmp_path), "upsert_twice")
+    assert before < set(spark.table("upsert_twice.songplays").inputFiles())
+    plays = spark.table("upsert_twice.songplays")
+    assert plays.count() == plays.select("songplay_id").distinct().count()
+
+
+def test_reset_empties_tables(spark, tmp_path):
+    schema = spark.createDataFrame([(1,)], "a int").schema
+    for _ in range(2):
+        reset_tables(spark, "reset_test", {"t": (schema, str(tmp_path / "t"))})
+        assert spark.table("reset_test.t").count() == 0
+        spark.createDataFrame([(1,)], schema).write.insertInto("reset_test.t")

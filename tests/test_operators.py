@@ -14,8 +14,8 @@ from starloom.functions.time import date_key, iso_weekday, sas_date
 from starloom.functions.weblog import access_log_fields
 from starloom.operators import olap
 from starloom.operators.keys import dense_index, number_within_key
-from starloom.operators.relational import (anti_join_not_in, broadcast_if_small, first_match_lookup, pick_per_key,
-                                          row_bytes, rows_equal_to_max, top_k_per_group)
+from starloom.operators.relational import (anti_join_not_in, first_match_lookup, pick_per_key,
+                                          rows_equal_to_max, top_k_per_group)
 from starloom.operators.upsert import insert_ignore, upsert_columns, upsert_last_write
 from starloom.operators.windows import running_marker_count
 from starloom.plans import clickstream
@@ -317,25 +317,6 @@ def test_late_arrival_profile_counts_rows_by_days_late(spark):
     assert got == {"2025-06-10": (6, 3, 1, 1, 1, 5), "None": (1, 0, 0, 0, 0, None)}
 
 
-def _is_broadcast(df) -> bool:
-    return "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
-
-
-def test_broadcast_only_below_both_row_and_byte_bounds(spark):
-    narrow = spark.createDataFrame([(i, f"s{i}") for i in range(100)], "k int, name string")
-    wide = spark.createDataFrame([(i, "x" * 10_000) for i in range(100)], "k int, name string")
-    assert _is_broadcast(broadcast_if_small(narrow))
-    assert not _is_broadcast(broadcast_if_small(narrow, max_rows=99))
-    assert not _is_broadcast(broadcast_if_small(wide, max_bytes=500_000))
-    assert _is_broadcast(broadcast_if_small(wide, max_bytes=2_000_000))
-
-
-def test_row_bytes_counts_text_by_length_and_nulls_as_empty(spark):
-    df = spark.createDataFrame([(1, "abc", [1, 2]), (2, None, None)], "k int, s string, a array<int>")
-    got = [r.n for r in df.orderBy("k").select(row_bytes(df).alias("n")).collect()]
-    assert got[0] == 8 + 4 + 3 + len('{"a":[1,2]}') and got[1] == 8 + 4 + 0 + len("{}")
-
-
 def test_range_numbering_is_exact_when_range_bounds_come_from_a_partial_sample(spark):
     # Many input splits and more rows than the range sample holds, so each branch would sample differently
     # if the range exchange were not shared.
@@ -352,7 +333,7 @@ def test_range_numbering_is_exact_when_range_bounds_come_from_a_partial_sample(s
 def test_scale_settings_size_shuffles_from_input_and_cores():
     from starloom.session import scale_settings
     big = scale_settings(total_cores=8000, input_bytes=100 * 1024**4)
-    assert int(big["spark.sql.shuffle.partitions"]) == 50_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (512 * 1024**2)
     assert big["spark.sql.adaptive.enabled"] == "true" and big["spark.sql.exchange.reuse"] == "true"
     mid = scale_settings(total_cores=800, input_bytes=10 * 1024**4)
     assert int(mid["spark.sql.shuffle.partitions"]) == 10 * 1024**4 // (512 * 1024**2)
