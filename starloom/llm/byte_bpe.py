@@ -24,6 +24,8 @@ from starloom.llm.words import text_runs
 from starloom.session import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Bytes of text and number of pieces that one query handles, about, which bounds its memory.
+RUN_BYTES, QUERY_PIECES = 1_000_000, 20_000
 DECODE_SQL = """
 SELECT text, string_agg(hex, '' ORDER BY place) AS hex
 FROM ids JOIN vocabulary USING (token) GROUP BY text ORDER BY text
@@ -48,7 +50,7 @@ def _merges(ranks: dict[bytes, int]) -> dict[str, list]:
 def _coder(rank_lines: bytes) -> tuple[duckdb.DuckDBPyConnection, PieceEncoder]:
     """A database with the vocabulary and an encoder over it, made once per worker."""
     ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, rank_lines.splitlines())}
-    db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+    db = duckdb.connect(config={"threads": 1, "temp_directory": "", "allocator_flush_threshold": "8MB", "allocator_bulk_deallocation_flush_threshold": "8MB"})
     db.register("all_merges", pa.table(_merges(ranks)))
     db.execute("CREATE TABLE merges AS SELECT one::INT AS one, two::INT AS two, token::INT AS token, plain FROM all_merges")
     db.register("all_tokens", pa.table({"token": list(ranks.values()), "hex": [word.hex() for word in ranks]}))
@@ -57,30 +59,36 @@ def _coder(rank_lines: bytes) -> tuple[duckdb.DuckDBPyConnection, PieceEncoder]:
     merge_sql = resources.files(__package__).joinpath("merge_pieces.sql").read_text()
 
     def encode(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        owner = np.repeat(np.arange(len(pieces), dtype=np.int32), [len(p) for p in pieces])
-        db.register("letters", pa.table({"piece": owner, "place": np.arange(len(owner)), "token": single[np.frombuffer(b"".join(pieces), np.uint8)]}))
-        found = db.execute(merge_sql).fetchnumpy()
-        return found["token"], np.bincount(found["piece"], minlength=len(pieces))
+        ids, counts = [], []
+        for at in range(0, len(pieces), QUERY_PIECES):
+            some = pieces[at:at + QUERY_PIECES]
+            owner = np.repeat(np.arange(len(some), dtype=np.int32), [len(p) for p in some])
+            db.register("letters", pa.table({"piece": owner, "place": np.arange(len(owner)), "token": single[np.frombuffer(b"".join(some), np.uint8)]}))
+            found = db.execute(merge_sql).fetchnumpy()
+            ids.append(found["token"])
+            counts.append(np.bincount(found["piece"], minlength=len(some)))
+        return np.concatenate(ids), np.concatenate(counts)
 
     return db, PieceEncoder(encode)
 
 
 def _code(column: pa.Array, rank_lines: bytes) -> pa.Array:
     db, encoder = _coder(rank_lines)
-    n_tokens, packed, decoded = [], [], []
-    for texts in text_runs(column):
+    parts = []
+    for texts in text_runs(column, RUN_BYTES):
         ids, bounds = encoder(texts)
         count = np.diff(bounds)
         db.register("ids", pa.table({"text": np.repeat(np.arange(len(count)), count), "place": np.arange(len(ids)), "token": ids.astype(np.int32)}))
         back = [b""] * len(count)
         for text, digits in db.execute(DECODE_SQL).fetchall():
             back[text] = bytes.fromhex(digits)
-        n_tokens.append(count)
-        packed += [ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        decoded += back
-    return pa.StructArray.from_arrays(
-        [pa.array(np.concatenate(n_tokens or [[]]).astype(np.int64)), pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())],
-        ["n_tokens", "ids", "decoded"])
+        packed = [ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        parts.append(_coded(count, packed, back))
+    return pa.concat_arrays(parts or [_coded([], [], [])])
+
+
+def _coded(n_tokens, packed: list[bytes], decoded: list[bytes]) -> pa.StructArray:
+    return pa.StructArray.from_arrays([pa.array(n_tokens, pa.int64()), pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())], ["n_tokens", "ids", "decoded"])
 
 
 def encode_and_decode(text: Column, rank_lines: bytes) -> Column:
