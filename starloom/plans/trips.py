@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.quality import null_counts, orphans, raise_on_failure, repeated_keys, union_reports
+from starloom.operators.relational import role_playing_join
 from starloom.schemas import STATIONS, TRIPS, TRIPS_REQUIRED
 from starloom.session import run_dir
 from starloom.sources.catalog import create_table_if_missing, load_table, replace_table_as
@@ -195,6 +196,19 @@ def station_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_station_hour_profile(_trips(spark, source_dir))
 
 
+def station_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and their mean duration between each pair of stations, with the places of both, to see the busiest routes.
+
+    Trips are summed per pair before the stations are looked up. A trip must
+    start at a listed station; it may end at a retired one, which has no place.
+    """
+    routes = _trips(spark, source_dir).distinct().groupBy("from_station_id", "to_station_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("tripduration").cast("double").alias("mean_duration"))
+    placed = role_playing_join(routes, _stations(spark, source_dir), "id",
+                               {"from_station_id": ("from_", True), "to_station_id": ("to_", False)}, ["name", "city"])
+    return placed.select("from_station_id", "to_station_id", "from_name", "from_city", "to_name", "to_city", "trips", "mean_duration")
+
+
 def station_daily_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Departures minus arrivals per station and day, to plan where bikes must be moved."""
     return build_station_daily_balance(_trips(spark, source_dir))
@@ -266,6 +280,13 @@ SELECT 'to_station_id', count(*), count(*) = 0 FROM trips
 WHERE to_station_id IS NOT NULL AND to_station_id NOT IN (SELECT id FROM stations WHERE id IS NOT NULL)
 """
 
+STATION_ROUTES_SQL = """
+SELECT from_station_id, to_station_id, f.name AS from_name, f.city AS from_city, t.name AS to_name, t.city AS to_city,
+       count(*) AS trips, avg(CAST(tripduration AS DOUBLE)) AS mean_duration
+FROM (SELECT DISTINCT * FROM trips) JOIN stations f ON f.id = from_station_id LEFT JOIN stations t ON t.id = to_station_id
+GROUP BY ALL
+"""
+
 STATION_HOUR_PROFILE_SQL = """
 WITH t AS (SELECT DISTINCT * FROM trips),
 e AS (

@@ -53,6 +53,7 @@ CASES = [
     (trips.station_traffic, trips.STATION_TRAFFIC_SQL),
     (trips.station_daily_balance, trips.STATION_DAILY_BALANCE_SQL),
     (trips.station_hour_profile, trips.STATION_HOUR_PROFILE_SQL),
+    (trips.station_routes, trips.STATION_ROUTES_SQL),
     (trips.youngest_rider, trips.YOUNGEST_RIDER_SQL),
     (trips.check_not_null, trips.TRIPS_NULLS_SQL),
     (trips.check_unique_key, trips.REPEATED_TRIP_IDS_SQL),
