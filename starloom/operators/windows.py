@@ -46,3 +46,20 @@ def running_marker_count(
     local = base.withColumn("_local", F.sum("_flag").over(inside))
     out = local.join(offsets, [*keys, "_bucket"]).withColumn(name, F.col("_offset") + F.col("_local"))
     return out.drop("_flag", "_bucket", "_bucket_markers", "_offset", "_local")
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str], name: str, bucket_ms: int = DAY_MS) -> DataFrame:
+    """Add ``name``: per key, ``ts`` and ``values`` of the row before each row, as a struct; NULL for a key's first row.
+
+    ``ts`` (epoch milliseconds) is unique within a key. As in
+    :func:`running_marker_count`, time buckets split a hot key: a window inside
+    each bucket finds the neighbour, and the last row of the bucket before
+    stands in for the first row's.
+    """
+    base = df.withColumn("_bucket", F.floor(F.col(ts) / F.lit(bucket_ms)).cast("long")).where(F.col("_bucket").isNotNull())
+    row = F.struct(ts, *values)
+    last = base.groupBy(*keys, "_bucket").agg(F.max(row).alias("_last"))
+    carried = last.select(*keys, "_bucket", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carried"))
+    near = F.lag(row).over(Window.partitionBy(*keys, "_bucket").orderBy(ts))
+    joined = base.withColumn("_near", near).join(carried, [*keys, "_bucket"])
+    return joined.withColumn(name, F.coalesce("_near", "_carried")).drop("_bucket", "_near", "_carried")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.codes import ratio, truncate_to_int, truncate_to_long, visa_category
@@ -94,6 +94,16 @@ def build_stay_length_by_visa(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("arrivals"), F.avg("_stay").alias("avg_days"))
 
 
+def build_visitor_destinations(arrivals: DataFrame) -> DataFrame:
+    """Arrivals per visa category, ten-year age group and state, with the state's share of the group."""
+    groups = arrivals.groupBy(
+        visa_category("i94visa").alias("visa_category"),
+        (F.floor(truncate_to_int("i94bir") / 10) * 10).cast("int").alias("age_group"),
+        F.col("i94addr").alias("state")).agg(F.count("*").alias("arrivals"))
+    whole = F.sum("arrivals").over(Window.partitionBy("visa_category", "age_group"))
+    return groups.withColumn("share", F.col("arrivals") / whole)
+
+
 def _tables(spark: SparkSession, source_dir: str):
     return (read_table(spark, source_dir, "arrivals"), read_table(spark, source_dir, "country_codes"),
             read_table(spark, source_dir, "continents"),
@@ -117,6 +127,11 @@ def arrivals_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_arrivals_by_state(arrivals, demo)
 
 
+def visitor_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where visitors of each age group and visa category go."""
+    return build_visitor_destinations(read_table(spark, source_dir, "arrivals"))
+
+
 def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long visitors stay, per visa category: arrivals per band of days and the mean stay."""
     arrivals, codes, continents, _ = _tables(spark, source_dir)
@@ -210,3 +225,9 @@ SELECT visa_category, stay_band, CAST(min_days AS INT) AS min_days, CAST(max_day
        count(*) AS arrivals, avg(CASE WHEN stay >= 0 THEN stay END) AS avg_days
 FROM b GROUP BY 1, 2, 3, 4
 """
+
+VISITOR_DESTINATIONS_SQL = f"""
+SELECT visa_category, CAST(floor(age / 10.0) * 10 AS INT) AS age_group, state, count(*) AS arrivals,
+       count(*) / sum(count(*)) OVER (PARTITION BY visa_category, CAST(floor(age / 10.0) * 10 AS INT)) AS share
+FROM ({FACT_ARRIVALS_SQL}) GROUP BY 1, 2, 3
+"""

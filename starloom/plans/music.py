@@ -101,6 +101,23 @@ def build_fact_exact_all(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return _fact_columns(joined, epoch_ms_to_second("ts"), ("song_id", "artist_id"))
 
 
+def build_missed_songs(play_rows: DataFrame, catalog: DataFrame, max_gap: float = 0.1) -> DataFrame:
+    """Played songs that no catalog row matches exactly, with the least song id that a looser match finds.
+
+    The looser match ignores case and durations that differ by ``max_gap``
+    seconds at most. Plays are counted per song before any join.
+    """
+    played = play_rows.groupBy("song", "artist", "length").agg(F.count("*").alias("plays"))
+    exact = catalog.select("title", "artist_name", "duration").distinct()
+    missed = played.join(exact, [played["song"] == exact["title"], played["artist"] == exact["artist_name"],
+                                 played["length"] == exact["duration"]], "left_anti")
+    loose = (catalog.groupBy(F.lower("title").alias("_title"), F.lower("artist_name").alias("_artist"), "duration")
+             .agg(F.min("song_id").alias("song_id")))
+    near = [F.lower("song") == F.col("_title"), F.lower("artist") == F.col("_artist"),
+            F.abs(F.col("duration") - F.col("length")) <= max_gap]
+    return missed.join(loose, near, "left").groupBy("song", "artist", "length", "plays").agg(F.min("song_id").alias("song_id"))
+
+
 def build_users(log: DataFrame) -> DataFrame:
     """Users: each user's attributes at their latest play (ts, then session, then item)."""
     named = log.where((F.col("page") == PLAY_PAGE) & (F.col("userId") != ""))
@@ -175,6 +192,12 @@ def fact_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_fact(plays(log), catalog)
 
 
+def repair_song_matches(spark: SparkSession, source_dir: str, max_gap: float = 0.1) -> DataFrame:
+    """Played songs missing from the fact's catalog lookup, with a likely song for each."""
+    log, catalog = _inputs(spark, source_dir)
+    return build_missed_songs(plays(log), catalog, max_gap)
+
+
 def fact_plays_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """Song-play fact matched on title and artist name independently."""
     log, catalog = _inputs(spark, source_dir)
@@ -335,3 +358,16 @@ SELECT epoch_ms(p.ts) AS start_time, p.userId AS user_id, p.level, s.song_id, a.
        CAST(year(epoch_ms(p.ts)) AS INT) AS year, CAST(month(epoch_ms(p.ts)) AS INT) AS month
 FROM p LEFT JOIN s ON p.song = s.title LEFT JOIN a ON p.artist = a.artist_name
 """
+
+MISSED_SONGS_SQL = """
+WITH p AS (
+    SELECT song, artist, length, count(*) AS plays
+    FROM (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong') GROUP BY ALL
+),
+m AS (SELECT * FROM p WHERE NOT EXISTS (
+    SELECT 1 FROM song_catalog c WHERE c.title = p.song AND c.artist_name = p.artist AND c.duration = p.length))
+SELECT m.song, m.artist, m.length, m.plays, min(c.song_id) AS song_id
+FROM m LEFT JOIN song_catalog c
+  ON lower(c.title) = lower(m.song) AND lower(c.artist_name) = lower(m.artist) AND abs(c.duration - m.length) <= 0.1
+GROUP BY ALL
+"""

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.weblog import access_log_fields
 from starloom.operators.relational import top_k
+from starloom.operators.windows import previous_row, running_marker_count
 from starloom.session import run_dir, use_utc
 from starloom.sources.files import write_parquet
 
+# A host's next request after a longer pause starts a new visit.
+VISIT_PAUSE_SECONDS = 1800
+
 PARSED_COLUMNS = (
     "host", "client_identd", "user_id", "date_time", "local_date",
     "method", "endpoint", "protocol", "response_code", "content_size",
@@ -80,6 +84,27 @@ def endpoint_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(cls == 5).alias("server_error_5xx"))
 
 
+def build_host_visits(requests: DataFrame, pause_seconds: int = VISIT_PAUSE_SECONDS) -> DataFrame:
+    """Visits per host: runs of requests with no pause longer than ``pause_seconds`` between them.
+
+    Requests of one moment are added up first, and a host's moments are split
+    into days, so a proxy with a large share of all requests is many tasks' work.
+    """
+    moments = (requests.groupBy("host", F.unix_millis("date_time").alias("ms"))
+               .agg(F.count("*").alias("requests"), F.sum("content_size").alias("bytes")))
+    seen = previous_row(moments, ["host"], "ms", [], "before")
+    opens = F.col("before").isNull() | (F.col("ms") - F.col("before.ms") > 1000 * pause_seconds)
+    visits = running_marker_count(seen.select("host", "ms", "requests", "bytes", opens.alias("opens")), ["host"], "ms", F.col("opens"), "visit")
+    return visits.groupBy("host", "visit").agg(
+        F.timestamp_millis(F.min("ms")).alias("started"), F.timestamp_millis(F.max("ms")).alias("ended"),
+        F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")).drop("visit")
+
+
+def host_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each host's visits, to see how often and how long the site is used."""
+    return build_host_visits(parsed_requests(_lines(spark, source_dir)))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _CLF = (r'^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}) ([+-]\d{4})\] '
@@ -150,3 +175,14 @@ SELECT date_trunc('hour', date_time) AS hour, count(*) AS requests,
            / count(*) AS error_share
 FROM ({PARSED_REQUESTS_SQL}) GROUP BY 1
 """
+
+HOST_VISITS_SQL = f"""
+WITH r AS (SELECT host, date_time, content_size FROM ({PARSED_REQUESTS_SQL})),
+o AS (
+    SELECT *, CASE WHEN date_time - lag(date_time) OVER (PARTITION BY host ORDER BY date_time) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+    FROM r
+),
+v AS (SELECT *, sum(opens) OVER (PARTITION BY host ORDER BY date_time ROWS UNBOUNDED PRECEDING) AS visit FROM o)
+SELECT host, min(date_time) AS started, max(date_time) AS ended, count(*) AS requests, CAST(sum(content_size) AS BIGINT) AS bytes
+FROM v GROUP BY host, visit
+"""

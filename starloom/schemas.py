@@ -76,6 +76,19 @@ STATIONS = columns(
     "dpcapacity int, online_date timestamp_ntz"
 )
 
+ACCESS_LOG = columns("value string")
+
+ARRIVALS = columns(
+    "cicid double, i94yr double, i94mon double, i94cit double, i94res double, i94port string, "
+    "arrdate double, i94mode double, i94addr string, depdate double, i94bir double, i94visa double, "
+    "count double, dtadfile string, biryear double, gender string, airline string, admnum double, "
+    "fltno string, visatype string"
+)
+
+COUNTRY_CODES = columns("country_id string, country string")
+
+CONTINENTS = columns("continent string, country_name string")
+
 CITY_DEMOGRAPHICS = columns(
     "city string, state string, median_age double, male_population int, female_population int, "
     "total_population int, number_of_veterans int, foreign_born int, average_household_size double, "

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # How NULL is spelled in exported CSV, so that it differs from the empty string.
 NULL_MARKER = "\\N"
@@ -39,19 +39,6 @@ def with_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
     return df.withColumn(name, F.col("_metadata.file_path"))
 
 
-def read_json_mapped(lines: DataFrame, value_col: str, paths: dict[str, str], schema: StructType) -> DataFrame:
-    """Fill columns from JSON text by JSON paths: ``{column: '$.a.b'}``.
-
-    Each column is extracted by ``get_json_object`` and cast to its declared
-    type with ``try_cast``; a missing path gives NULL.
-    """
-    cols = []
-    for field in schema.fields:
-        raw = F.get_json_object(F.col(value_col), paths.get(field.name, f"$.{field.name}"))
-        cols.append(raw.try_cast(field.dataType).alias(field.name))
-    return lines.select(*cols)
-
-
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None,
              sep: str = ",", header: bool = True, infer: bool = False, multiline: bool = False) -> DataFrame:
     """Delimited text with a separator and optional header.
@@ -76,9 +63,9 @@ def read_delimited_parts(spark: SparkSession, prefix: str, schema: StructType, s
     return read_csv(spark, prefix + "*", schema=schema, sep=sep, header=header)
 
 
-def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per line in a ``value`` column; gzip included."""
-    return spark.read.text(paths if isinstance(paths, str) else list(paths))
+def read_text(spark: SparkSession, paths: str | Sequence[str], line_end: str | None = None) -> DataFrame:
+    """One row per line in a ``value`` column; gzip included. Any usual line end counts unless one is given."""
+    return spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep=line_end)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
@@ -122,28 +109,37 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str], schema: StructT
     return reader.parquet(*([path] if isinstance(path, str) else list(path)))
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, quote_all: bool = False, mode: str = "overwrite") -> None:
+def _texts_replaced(df: DataFrame, pattern: str, by: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, by) for c in texts}) if texts else df
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True, quote_all: bool = False, mode: str = "overwrite",
+              sep: str = ",", compression: str | None = None) -> None:
     """CSV with a header; ``quote_all`` quotes every field.
 
     NULL is written as ``\\N`` (as PostgreSQL's COPY does) and the empty
     string as ``""``, and blanks around values are kept, so a read back with
-    :func:`read_csv_exact` gives the same values.
+    :func:`read_csv_exact` gives the same values. A text that itself reads
+    ``\\N`` gets one more backslash.
     """
-    (df.write.mode(mode).option("header", header).option("quoteAll", quote_all)
-     .option("escape", '"').option("nullValue", NULL_MARKER).option("emptyValue", '""')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    (_texts_replaced(df, r"^(\\+N)\z", r"\\$1").write.mode(mode).option("header", header).option("quoteAll", quote_all)
+     .option("escape", '"').option("nullValue", NULL_MARKER).option("emptyValue", '""').option("sep", sep)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path, compression=compression))
 
 
-def read_csv_exact(spark: SparkSession, paths: str | Sequence[str], schema: StructType, header: bool = True) -> DataFrame:
+def read_csv_exact(spark: SparkSession, paths: str | Sequence[str], schema: StructType, header: bool = True,
+                   sep: str = ",") -> DataFrame:
     """Read CSV written by :func:`write_csv` back with the same values.
 
     Quoted fields may hold separators, quotes and line breaks; ``\\N`` is
     NULL and ``""`` is the empty string.
     """
-    return (spark.read.schema(schema).option("header", header).option("escape", '"')
+    rows = (spark.read.schema(schema).option("header", header).option("escape", '"').option("sep", sep)
             .option("multiLine", "true").option("emptyValue", "").option("nullValue", NULL_MARKER)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(paths if isinstance(paths, str) else list(paths)))
+    return _texts_replaced(rows, r"^\\(\\+N)\z", "$1")
 
 
 def rows_from_values(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -11,6 +11,16 @@ from starloom.schemas import LISTEN_LOG
 STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _is_one_object(text: Column, parsed: Column) -> Column:
+    # Wrapping the text in [] and counting elements rejects content after the object.
+    return (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & F.schema_of_variant(parsed).startswith("OBJECT")
+
+
+def _is_number_or_null(parsed: Column, path: str) -> Column:
+    kind = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    return F.coalesce(kind.rlike("^(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.lit(True))
+
+
 def parse_json_line(value: str | Column, schema: StructType = LISTEN_LOG) -> tuple[Column, Column]:
     """``(record, good)`` for one JSON text per row.
 
@@ -32,11 +42,9 @@ def parse_json_line(value: str | Column, schema: StructType = LISTEN_LOG) -> tup
         return F.coalesce(text.try_cast(f.dataType), text.try_cast("double").try_cast(f.dataType)).alias(f.name)
 
     parsed = F.try_parse_json(v)
-    # Wrapping the text in [] and counting elements rejects content after the object.
-    good = (F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1) & F.schema_of_variant(parsed).startswith("OBJECT")
+    good = _is_one_object(v, parsed)
     for name in numeric:
-        kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
-        good = good & F.coalesce(kind.rlike("^(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.lit(True))
+        good = good & _is_number_or_null(parsed, f"$.{name}")
     return F.struct(*map(field, schema.fields)), F.coalesce(good, F.lit(False))
 
 
@@ -53,3 +61,25 @@ def split_log_lines(lines: DataFrame, value: str = "value", schema: StructType =
     ok = marked.where("_good").select(*keep, *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])
     bad = marked.where(~F.col("_good")).select(*keep, F.col(value))
     return ok, bad
+
+
+def map_json_line(value: str | Column, schema: StructType, paths: dict[str, str] | None = None) -> tuple[Column, Column]:
+    """``(record, good)`` of a JSON text, each field of ``schema`` filled from its JSON path (by default ``$.<name>``).
+
+    ``good`` is false when the text is not exactly one JSON object, or when the
+    path of a numeric field finds anything but null or a number that the type
+    holds exactly (whole, for integer types). A path that finds nothing gives
+    NULL. Names are case-sensitive.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    parsed = F.try_parse_json(v)
+    good, fields = _is_one_object(v, parsed), []
+    for f in schema.fields:
+        path = (paths or {}).get(f.name, f"$.{f.name}")
+        found = F.try_variant_get(parsed, path, f.dataType.simpleString())
+        fields.append(found.alias(f.name))
+        if isinstance(f.dataType, NumericType):
+            number = F.try_variant_get(parsed, path, "double")
+            held = F.when(number.isNotNull(), F.coalesce(found.cast("double") == number, F.lit(False))).otherwise(F.lit(True))
+            good = good & _is_number_or_null(parsed, path) & held & (F.coalesce(F.abs(number), F.lit(0.0)) < float("inf"))
+    return F.struct(*fields), F.coalesce(good, F.lit(False))

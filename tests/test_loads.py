@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.quality import DataQualityError
-from starloom.plans import clickstream, music, star_loads, trips
+from starloom.plans import clickstream, music, star_loads, trips, user_loads
 from starloom.plans.star_loads import load_day, upsert_files
 from starloom.plans.trips import load_months
 from starloom.schemas import LISTEN_LOG
@@ -204,3 +204,41 @@ def test_reset_empties_tables(spark, tmp_path):
         reset_tables(spark, "reset_test", {"t": (schema, str(tmp_path / "t"))})
         assert spark.table("reset_test.t").count() == 0
         spark.createDataFrame([(1,)], schema).write.insertInto("reset_test.t")
+
+
+def test_erasing_users_leaves_other_rows_and_finishes_a_stopped_run(spark, sf0001, tmp_path):
+    log = music.read_log(spark, f"{sf0001}/listen_log.parquet")
+    catalog = music.read_catalog(spark, f"{sf0001}/song_catalog.parquet")
+    paths = star_loads.load_warehouse(spark, log, catalog, str(tmp_path))
+    before = {t: _sorted(spark.read.parquet(p)) for t, p in paths.items()}
+    users = [r[0] for r in log.where("userId != ''").groupBy("userId").count().orderBy(F.desc("count"), "userId").limit(2).collect()]
+    report = {r.table_name: r for r in user_loads.erase_from_star(spark, paths, [*users, "no such user"]).collect()}
+    for table, path in paths.items():
+        stored = spark.read.parquet(path)
+        column = {"staging_events": "userId", "songplays": "user_id", "users": "user_id"}.get(table)
+        place = stored.columns.index(column) if column else None
+        assert _sorted(stored) == [r for r in before[table] if place is None or r[place] not in users]
+        assert report[table].rows_left == stored.count()
+        assert report[table].rows_removed == len(before[table]) - stored.count()
+    assert report["songplays"].rows_removed > 0
+    assert all(r.rows_removed == 0 for r in user_loads.erase_from_star(spark, paths, users).collect())
+
+    # A run stopped while it replaced the users: the rows to keep are complete, the table is half gone.
+    schema, _, write = user_loads.PERSONAL_TABLES["users"]
+    whole = _sorted(spark.read.parquet(paths["users"]))
+    write(spark.read.parquet(paths["users"]), paths["users"] + "_kept")
+    spark.createDataFrame([(True,)], "ready boolean").write.mode("overwrite").parquet(paths["users"] + "_kept_ready")
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(paths["users"])
+    user_loads.erase_from_star(spark, paths, users)
+    assert _sorted(spark.read.parquet(paths["users"])) == whole
+
+
+def test_monthly_users_overwrite_keeps_the_last_delivery_and_unknown_modes_fail(spark, sf0001, tmp_path):
+    last = user_loads.monthly_users_load(spark, sf0001, "overwrite", str(tmp_path), "monthly_overwrite")
+    stored = _sorted(last)
+    log = music.read_log(spark, f"{sf0001}/listen_log.parquet")
+    newest = log.agg(F.max(F.substring_index("file_name", "/", 3))).first()[0]
+    assert stored == _sorted(music.build_user_levels(log.where(F.col("file_name").startswith(newest))))
+    with pytest.raises(ValueError):
+        user_loads.monthly_users_load(spark, sf0001, "merge", str(tmp_path), "monthly_overwrite")
+    assert _sorted(spark.table("monthly_overwrite.users")) == stored

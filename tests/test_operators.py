@@ -21,7 +21,9 @@ from starloom.operators.windows import running_marker_count
 from starloom.plans import clickstream
 from starloom.plans.normalization import from_3nf, to_1nf, to_2nf, to_3nf
 from starloom.plans.reviews import decode_array, encode_array
+from starloom.schemas import columns
 from starloom.sources.files import read_csv_exact, write_csv
+from starloom.sources.logs import map_json_line
 from starloom.sources.logs import split_log_lines
 
 
@@ -154,13 +156,25 @@ def test_array_literal_round_trip(spark):
 
 
 def test_csv_round_trip_keeps_nulls_blanks_and_quotes(spark, tmp_path):
-    rows = [("x", None, 1), ("", 'q"uo,te', None), (None, "line\nbreak é ", 3), ("  trail  ", "\\", 4)]
+    rows = [("x", None, 1), ("", 'q"uo,te', None), (None, "line\nbreak é ", 3), ("  trail  ", "\\", 4), ("\\N", "\\\\N", 5)]
     df = spark.createDataFrame(rows, "a string, b string, n int")
     write_csv(df, str(tmp_path / "c"), quote_all=True)
     back = read_csv_exact(spark, str(tmp_path / "c"), df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_json_paths_fill_columns_and_judge_numbers(spark):
+    # Made-up lines: nested and renamed fields, numbers written in other ways, and values that are not numbers.
+    lines = [('{"user": {"Id": "7"}, "t": 1.76e12}', True), ('{"t": null, "user": {"id": "8"}}', True), ('{}', True),
+             ('{"t": "5"}', False), ('{"t": 1.5}', False), ('{"t": 99999999999999999999}', False), ("{'t': 1}", False),
+             ('{"t": 1} {"t": 2}', False), ("[1]", False), ("", False), (None, False)]
+    df = spark.createDataFrame(lines, "value string, expected boolean")
+    record, good = map_json_line("value", columns("ts bigint, user_id string"), {"ts": "$.t", "user_id": "$.user.Id"})
+    rows = df.select("value", "expected", good.alias("good"), record.alias("r")).collect()
+    assert [(r.value, r.good) for r in rows] == [(r.value, r.expected) for r in rows]
+    assert [tuple(r.r) for r in rows[:3]] == [(1_760_000_000_000, "7"), (None, None), (None, None)]
+
+
 def test_time_and_code_functions(spark):
     df = spark.createDataFrame([(20566.0, 1.0, 1_767_139_200_000), (None, 9.0, 0), (1e12, None, 0)],
                                "d double, v double, ts long")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.plans import arrivals, clickstream, event_tables, music, star_loads, text, trips, weblog
+from starloom.plans import arrivals, clickstream, event_tables, listeners, music, star_loads, text, trips, user_loads, weblog
 from util import assert_same_rows, duck
 
 CASES = [
@@ -70,6 +70,15 @@ CASES = [
     (arrivals.arrivals_by_state, arrivals.ARRIVALS_BY_STATE_SQL),
     (arrivals.stay_length_by_visa, arrivals.STAY_LENGTH_BY_VISA_SQL),
     (arrivals.arrivals_star_build, arrivals.FACT_ARRIVALS_SQL),
+    (arrivals.visitor_destinations, arrivals.VISITOR_DESTINATIONS_SQL),
+    (listeners.user_churn_signals, listeners.CHURN_SIGNALS_SQL),
+    (listeners.downgrade_phases, listeners.DOWNGRADE_PHASES_SQL),
+    (listeners.user_level_history, listeners.LEVEL_HISTORY_SQL),
+    (listeners.monthly_song_chart, listeners.SONG_CHART_SQL),
+    (user_loads.monthly_users_load, user_loads.USERS_OF_EACH_MONTH_SQL),
+    (music.repair_song_matches, music.MISSED_SONGS_SQL),
+    (star_loads.stage_log_by_json_paths, star_loads.STAGED_LINES_SQL),
+    (weblog.host_visits, weblog.HOST_VISITS_SQL),
 ]
 
 
