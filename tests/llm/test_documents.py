@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starloom.llm.licenses import find_licenses
-from starloom.llm.mixing import keep_mix, rake, sample_to_mix
+from starloom.llm.mixing import KEPT_SHARE, keep_mix, rake, sample_to_mix, sampling_rates
 from starloom.llm.quality import document_quality, judge_quality, keep_good_documents
 from starloom.llm.sharding import communication_matrix, draw_hypergeometric, sharded_documents, shuffle_into_shards
 from starloom.llm.toxicity import build_index, document_toxicity, nearest_examples, score_toxicity, weighted
@@ -107,6 +107,17 @@ def test_raked_weights_meet_all_targets(spark):
             assert abs(sum(r.weight for r in raked if r[dimension] == value) - share) < 1e-3
 
 
+def test_a_tiny_source_stays_whole_and_does_not_thin_the_others(spark):
+    rows = [("a", "x", 6 * 10 ** 9), ("a", "y", 10 ** 9), ("b", "x", 10 ** 9), ("b", "y", 2 * 10 ** 9), ("rare", "x", 1), ("none", "y", 0)]
+    docs = spark.createDataFrame(rows, "source string, lang string, tokens long")
+    rates = {(r.source, r.lang): r.probability for r in sampling_rates(docs, {"source": F.col("source"), "lang": F.col("lang")}, F.col("tokens")).collect()}
+    assert rates["rare", "x"] > 0.999 and rates["none", "y"] == 1 and max(rates.values()) <= 1
+    kept = {(s, g): n * rates[s, g] for s, g, n in rows}
+    assert abs(sum(kept.values()) / 10 ** 10 - KEPT_SHARE) < 1e-3
+    a, b = 0.7 ** 0.9, 0.3 ** 0.9
+    assert abs(sum(n for (s, _), n in kept.items() if s == "a") / sum(kept.values()) - a / (a + b)) < 1e-3
+
+
 def test_mix_keeps_columns_and_handles_odd_rows(spark):
     docs = odd_docs(spark)
     assert keep_mix(spark, docs, "").columns == docs.columns
