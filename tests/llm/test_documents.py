@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from starloom.llm.license_templates import LICENSE_TEMPLATES
 from starloom.llm.licenses import find_licenses
 from starloom.llm.mixing import KEPT_SHARE, keep_mix, rake, sample_to_mix, sampling_rates
 from starloom.llm.quality import document_quality, judge_quality, keep_good_documents
@@ -97,6 +98,18 @@ def test_licences_are_found_alone_and_among_lines_but_not_in_prose(spark):
     assert find_licenses(docs.where("false")).count() == 0
 
 
+def test_licences_are_found_within_longer_passages_and_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = next(text for name, text in LICENSE_TEMPLATES if name == "bsd-3-clause").replace("the copyright holder", "Example Works").replace("\n", " ")
+    prose = "some words without any meaning for the search " * 30
+    texts = {1: "Some prose. Released under the MIT License. More prose.", 2: prose + "released under the MIT license " + prose, 3: gnu.format("", 2), 4: prose + gnu.format("", 2) + prose,
+             5: prose + gnu.format("Affero ", 3), 6: gnu.format("Lesser ", "2.1") + prose, 7: prose + bsd + prose, 8: prose,
+             9: prose + "licensed under CC BY 4.0 and the data licensed under CC BY-NC 4.0 " + prose}
+    found = {(r.doc_id, r.license) for r in find_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found == {(1, "mit"), (2, "mit"), (3, "gpl-2.0"), (4, "gpl-2.0"), (5, "agpl-3.0"), (6, "lgpl-2.1"), (7, "bsd-3-clause"), (9, "cc-by-4.0"), (9, "cc-by-nc-4.0")}
+
+
 def test_raked_weights_meet_all_targets(spark):
     rng = random.Random(2)
     cells = spark.createDataFrame([(s, g, t, rng.randrange(1, 1000)) for s in "abcd" for g in "xyz" for t in "pq"], "source string, lang string, topic string, tokens long")
