@@ -98,3 +98,17 @@ def test_shared_passages_go_wherever_they_stand_and_the_rest_stays(spark):
     assert kept.schema.names == docs.schema.names
     assert all(r.n_chars == len(r.text) for r in kept.where("text is not null").collect())
     assert drop_repeated_passages(spark, docs.where("false"), "").count() == 0
+
+
+def test_passages_of_little_more_than_the_least_length_go_whole(spark):
+    rng = random.Random(21)
+    texts, passages = [], {}
+    for k in range(190):
+        passage = " ".join(prose(rng, 51 + k % 19))
+        for i in (k, 1000 + k):
+            texts.append((i, " ".join(prose(rng, 60)) + " <" + str(i) + "> " + passage + " <" + str(i) + "> " + " ".join(prose(rng, 60))))
+        passages[1000 + k] = passage
+    rows = {r.doc_id: r.repeats for r in remove_repeated_passages(table(spark, texts)).collect()}
+    for i, text in texts:
+        cut = [(text[p.start:p.start + p.length], p.words, p.first_doc_id) for p in rows[i].passages]
+        assert cut == ([(passages[i], len(passages[i].split()), i - 1000)] if i in passages else [])
