@@ -74,11 +74,11 @@ class PieceEncoder:
     """Token ids of texts, from a function that encodes a list of distinct pieces.
 
     ``encode`` takes pieces as bytes and returns all their ids in one array and
-    the number of ids of each.
+    the number of ids of each. ``split`` finds the pieces of a run of texts.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], split: Callable = find_pieces):
+        self.encode, self.split = encode, split
         self.forget()
 
     def forget(self) -> None:
@@ -87,7 +87,7 @@ class PieceEncoder:
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids begin."""
-        start, end, first = find_pieces(texts)
+        start, end, first = self.split(texts)
         pieces, example, which = np.unique(span_hashes(texts.data, start, end), return_index=True, return_inverse=True)
         if len(self.known) > KEPT_PIECES:
             self.forget()

@@ -11,7 +11,7 @@ from its own symbols and the rules.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.pieces import PieceEncoder
+from starloom.llm.pieces import PieceEncoder, find_pieces
 from starloom.llm.words import text_runs
 from starloom.session import read_table, run_dir
 
@@ -92,7 +92,8 @@ def expand(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _encoder(tokenizer_json: str) -> PieceEncoder:
+def library_encoder(tokenizer_json: str, split: Callable = find_pieces) -> PieceEncoder:
+    """Encodes with the tokenizer of a file's content, whose own pieces must not reach across those of ``split``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
@@ -101,12 +102,12 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
         ids = [e.ids for e in tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
         return np.array([i for piece in ids for i in piece], np.uint32), np.array([len(piece) for piece in ids])
 
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, split)
 
 
 def _packed(tokenizer_json: str, end_id: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, block = _encoder(tokenizer_json), 0
+        encoder, block = library_encoder(tokenizer_json), 0
         for batch in batches:
             for texts in text_runs(batch.column(1)):
                 ids, bounds = encoder(texts)
