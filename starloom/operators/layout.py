@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Each column's values are dealt into at most two to this power ranges when rows are laid along a curve.
+CURVE_BITS = 6
+#: Rows sampled to find ranges of equal size. Only the layout depends on them.
+CURVE_SAMPLE = 20_000
 
 
 def distribute_and_sort(
@@ -37,3 +44,36 @@ def distribute_and_sort(
 def clustered(df: DataFrame, partition_key: Sequence[str], clustering: Sequence[str] = ()) -> DataFrame:
     """Rows hash-placed by ``partition_key`` and ordered by key and clustering columns within files."""
     return df.repartition(*partition_key).sortWithinPartitions(*partition_key, *clustering)
+
+
+def _range_number(column: str, bounds: Sequence) -> Column:
+    """How many of the sorted ``bounds`` a value reaches, found by halving; 0 for NULL."""
+    if not bounds:
+        return F.lit(0)
+    half = len(bounds) // 2
+    return (F.when(F.col(column) >= F.lit(bounds[half]), half + 1 + _range_number(column, bounds[half + 1:]))
+            .otherwise(_range_number(column, bounds[:half])))
+
+
+def along_curve(df: DataFrame, columns: Sequence[str], files: int, within: Sequence[str] = ()) -> DataFrame:
+    """Rows dealt to ``files`` tasks so that near values of every one of ``columns`` meet in few of them.
+
+    Each column's values are dealt into ranges that hold equally many rows, and
+    the bits of the range numbers are interleaved (a Z-order curve). A piece of
+    the curve covers a small part of each column's values, so the minima and
+    maxima that Parquet keeps let a filter on any of the columns skip most files
+    of a large table. A value with very many rows takes whole ranges for itself
+    and is split by the other columns. ``within`` orders the rows of a task further.
+    """
+    sampled = df.select(*columns).orderBy(F.rand(7)).limit(CURVE_SAMPLE).collect()
+    ranges = {}
+    for place, column in enumerate(columns):
+        values = sorted(row[place] for row in sampled if row[place] is not None)
+        steps = 1 << CURVE_BITS
+        bounds = sorted({values[len(values) * i // steps] for i in range(1, steps)}) if values else []
+        ranges[f"_range_{place}"] = _range_number(column, bounds)
+    bits = [F.shiftleft(F.shiftright(F.col(name), bit).bitwiseAND(F.lit(1)), bit * len(columns) + place)
+            for place, name in enumerate(ranges) for bit in range(CURVE_BITS)]
+    order = ["_curve", *columns, *within]
+    return (df.withColumns(ranges).withColumn("_curve", reduce(Column.bitwiseOR, bits))
+            .repartitionByRange(files, *order).sortWithinPartitions(*order).drop("_curve", *ranges))

@@ -147,7 +147,7 @@ def trips_monthly_backfill(spark: SparkSession, source_dir: str, first: str | No
     target = (out_dir or run_dir(spark, "trips")) + "/trips_by_month"
     load_months(trips, first, last, target)
     lo, hi = _month(first), _month(last)
-    stored = spark.read.parquet(target)
+    stored = spark.read.schema(trips_in_months(trips, first, last).schema).parquet(target)
     in_range = (F.col("year") * 100 + F.col("month")).between(lo.year * 100 + lo.month, hi.year * 100 + hi.month)
     return stored.where(in_range).select(*TRIPS.fieldNames(), "year", "month")
 

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.rewrite import discard_replacement, finish_replacement, partition_folder, replace_folders
 from starloom.plans.music import build_user_levels, read_catalog, read_log
 from starloom.plans.star_loads import load_warehouse
 from starloom.schemas import LISTEN_LOG_WITH_FILE, SONGPLAYS, USERS
 from starloom.session import run_dir, use_utc
 from starloom.sources.catalog import load_dimension, reset_tables
-from starloom.sources.files import write_parquet, write_partitioned
+from starloom.sources.files import write_parquet
 
 # What a delivery does with the rows already stored, and the load mode that does it.
 UPDATE_MODES = {"insert": "append", "overwrite": "truncate"}
@@ -49,15 +49,11 @@ def monthly_users_load(spark: SparkSession, source_dir: str, update_mode: str =
 # ---------------------------------------------------------------- erasure
 
 
-def _write_by_month(df: DataFrame, path: str) -> None:
-    write_partitioned(df, path, ["year", "month"], salt_cols=["songplay_id"])
-
-
-# The stored tables with personal data: schema, user column, and how the table is written.
-PERSONAL_TABLES: dict[str, tuple[StructType, str, Callable[[DataFrame, str], None]]] = {
-    "staging_events": (LISTEN_LOG_WITH_FILE, "userId", write_parquet),
-    "songplays": (SONGPLAYS, "user_id", _write_by_month),
-    "users": (USERS, "user_id", write_parquet),
+# The stored tables with personal data: schema, user column, and the columns whose folders are replaced one by one.
+PERSONAL_TABLES: dict[str, tuple[StructType, str, list[str]]] = {
+    "staging_events": (LISTEN_LOG_WITH_FILE, "userId", []),
+    "songplays": (SONGPLAYS, "user_id", ["year", "month"]),
+    "users": (USERS, "user_id", []),
 }
 
 
@@ -65,52 +61,28 @@ def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _is_ready(spark: SparkSession, path: str) -> bool:
-    try:
-        return not spark.read.schema("ready boolean").parquet(path).isEmpty()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-
-
-def erase_from_table(users: DataFrame, path: str, schema: StructType, user_column: str,
-                     write: Callable[[DataFrame, str], None]) -> int:
-    """Rewrite the table at ``path`` without the rows of ``users`` (one column, ``user``); returns how many went.
+def erase_from_table(users: DataFrame, path: str, schema: StructType, user_column: str, partition_by: Sequence[str] = ()) -> int:
+    """Take the rows of ``users`` (one column, ``user``) out of the table at ``path``; returns how many went.
 
-    The rows that stay are first written beside the table, then marked as
-    complete, and only then replace it. A run that stops in between loses
-    nothing: the next one finishes the replacement before its own work.
-    A table without such rows is left as it is.
+    Only the partitions that hold such rows are written anew. A stop in between
+    loses nothing: the next run completes the replacement before its own work.
     """
     spark = users.sparkSession
-    kept, mark = f"{path}_kept", f"{path}_kept_ready"
-
-    def set_ready(ready: bool) -> None:
-        write_parquet(spark.createDataFrame([(True,)] if ready else [], "ready boolean"), mark)
-
-    def replace() -> None:
-        write(_stored(spark, kept, schema), path)
-        set_ready(False)
-        write_parquet(spark.createDataFrame([], schema), kept)
-
-    if _is_ready(spark, mark):
-        replace()
-    table = _stored(spark, path, schema)
+    finish_replacement(spark, path, schema, write_parquet)
+    table = _stored(spark, path, schema).withColumn("_folder", partition_folder(partition_by))
     named = table[user_column] == users["user"]
-    removed = table.join(users, named, "left_semi").count()
-    if removed:
-        write(table.join(users, named, "left_anti"), kept)
-        set_ready(True)
-        replace()
-    return removed
+    held = {r._folder: r.n for r in table.join(users, named, "left_semi").groupBy("_folder").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if held:
+        kept = table.where(F.col("_folder").isin(list(held))) if partition_by else table
+        replace_folders(kept.join(users, named, "left_anti").drop("_folder"), path, partition_by, list(held), write_parquet)
+    return sum(held.values())
 
 
 def erase_from_star(spark: SparkSession, paths: dict[str, str], user_ids: Sequence[str]) -> DataFrame:
     """Remove all rows of the given users from a stored star; per table, the rows removed and left."""
     users = spark.createDataFrame([(u,) for u in set(user_ids)], "user string")
-    removed = {name: erase_from_table(users, paths[name], schema, column, write)
-               for name, (schema, column, write) in PERSONAL_TABLES.items()}
+    removed = {name: erase_from_table(users, paths[name], schema, column, partition_by)
+               for name, (schema, column, partition_by) in PERSONAL_TABLES.items()}
     counts = [(name, removed.get(name, 0), (_stored(spark, path, PERSONAL_TABLES[name][0]) if name in removed
                                             else spark.read.parquet(path)).count()) for name, path in paths.items()]
     return spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_left bigint")
@@ -122,7 +94,10 @@ def erase_users(spark: SparkSession, source_dir: str, user_ids: Sequence[str] |
     use_utc(spark)
     root = source_dir.rstrip("/")
     log = read_log(spark, f"{root}/listen_log.parquet")
-    paths = load_warehouse(spark, log, read_catalog(spark, f"{root}/song_catalog.parquet"), out_dir or run_dir(spark, "erasure"))
+    out = out_dir or run_dir(spark, "erasure")
+    for name in PERSONAL_TABLES:  # the tables are built anew, so what a stopped run meant to replace no longer counts
+        discard_replacement(spark, f"{out}/{name}")
+    paths = load_warehouse(spark, log, read_catalog(spark, f"{root}/song_catalog.parquet"), out)
     if user_ids is None:
         user_ids = [r[0] for r in log.where("userId != ''").agg(F.min("userId")).collect() if r[0] is not None]
     return erase_from_star(spark, paths, user_ids)

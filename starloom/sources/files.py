@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -109,6 +110,16 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str], schema: StructT
     return reader.parquet(*([path] if isinstance(path, str) else list(path)))
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _texts_replaced(df: DataFrame, pattern: str, by: str) -> DataFrame:
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, by) for c in texts}) if texts else df

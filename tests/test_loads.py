@@ -13,6 +13,7 @@ from starloom.plans.star_loads import load_day, upsert_files
 from starloom.plans.trips import load_months
 from starloom.schemas import LISTEN_LOG
 from starloom.sources.catalog import reset_tables
+from starloom.sources.files import write_parquet
 from starloom.sources.logs import split_log_lines
 from starloom.streaming import incremental
 from starloom.streaming.incremental import current_fact, current_users, start_incremental_load
@@ -223,14 +224,33 @@ def test_erasing_users_leaves_other_rows_and_finishes_a_stopped_run(spark, sf000
     assert report["songplays"].rows_removed > 0
     assert all(r.rows_removed == 0 for r in user_loads.erase_from_star(spark, paths, users).collect())
 
-    # A run stopped while it replaced the users: the rows to keep are complete, the table is half gone.
-    schema, _, write = user_loads.PERSONAL_TABLES["users"]
-    whole = _sorted(spark.read.parquet(paths["users"]))
-    write(spark.read.parquet(paths["users"]), paths["users"] + "_kept")
-    spark.createDataFrame([(True,)], "ready boolean").write.mode("overwrite").parquet(paths["users"] + "_kept_ready")
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(paths["users"])
-    user_loads.erase_from_star(spark, paths, users)
-    assert _sorted(spark.read.parquet(paths["users"])) == whole
+
+@pytest.mark.parametrize("table", ["staging_events", "songplays", "users"])
+def test_a_stopped_erasure_is_completed_by_the_next(spark, sf0001, tmp_path, monkeypatch, table):
+    def stop(df, path):
+        if f"/{table}" in path:
+            df.limit(0).write.mode("overwrite").parquet(path)  # the old rows are gone, the new ones are not there yet
+            raise InterruptedError
+        write_parquet(df, path)
+
+    monkeypatch.setattr(user_loads, "write_parquet", stop)
+    with pytest.raises(InterruptedError):
+        user_loads.erase_users(spark, sf0001, ["77"], str(tmp_path))
+    monkeypatch.undo()
+    whole = {r.table_name: r.row_count for r in star_loads.warehouse_star_load(spark, sf0001, str(tmp_path / "other")).collect()}
+
+    # Either the erasure alone runs again, or the whole job, which builds the tables anew.
+    paths = {name: str(tmp_path / name) for name in whole}
+    left = {r.table_name: r.rows_left for r in user_loads.erase_from_star(spark, paths, ["77"]).collect()}
+    report = {r.table_name: r for r in user_loads.erase_users(spark, sf0001, ["77"], str(tmp_path)).collect()}
+    assert {name: r.rows_removed + r.rows_left for name, r in report.items()} == whole
+    assert {name: r.rows_left for name, r in report.items()} == left
+    assert all(report[name].rows_removed for name in user_loads.PERSONAL_TABLES)
+
+
+def test_months_without_trips_give_an_empty_table(spark, sf0001, tmp_path):
+    stored = trips.trips_monthly_backfill(spark, sf0001, "1999-01", "1999-03", str(tmp_path))
+    assert stored.columns[-2:] == ["year", "month"] and stored.isEmpty()
 
 
 def test_monthly_users_overwrite_keeps_the_last_delivery_and_unknown_modes_fail(spark, sf0001, tmp_path):

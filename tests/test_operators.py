@@ -252,9 +252,17 @@ def test_load_dimension_rejects_unknown_mode(spark, tmp_path):
         load_dimension(spark, "dims_test.d", rows, "merge")
 
 
-def test_number_within_key_matches_row_number(spark):
-    from starloom.operators.keys import number_within_key
+def test_numbers_do_not_repeat_when_exchanges_are_not_shared(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(60_000).select((F.col("id") % 2).alias("k"), F.rand(5).alias("v"))
+        numbered = number_within_key(rows, "k", ["v"], "n", partitions=7)
+        assert numbered.groupBy("k").agg(F.countDistinct("n"), F.max("n")).orderBy("k").collect() == [(0, 30_000, 30_000), (1, 30_000, 30_000)]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
 
+def test_number_within_key_matches_row_number(spark):
     rnd = random.Random(11)
     rows = [(rnd.choice([1, 1, 1, 2, 3]), rnd.choice(["b", "a", "c", None, "é"])) for _ in range(300)]
     df = spark.createDataFrame(rows, "k int, v string")
