@@ -12,6 +12,8 @@ equal one batch run over all lines.
 * The fact is partitioned by play day and batch.  A new batch drops plays
   already loaded by an earlier batch, reading only the days the batch
   touches, so identical lines delivered in two files count once.
+* Compaction merges the batches of each day, and of users and quarantine, once
+  the stream has ended; a later stream goes on from there.
 * Users are merge-on-read: each batch appends, per user, its latest play;
   :func:`current_users` resolves the latest play over all batches.  The play
   with the greatest ``ts`` wins whatever file it came in.
@@ -21,17 +23,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from starloom.functions.time import epoch_ms_to_timestamp
+from starloom.operators.compaction import TARGET_FILE_BYTES, Arrange, finish_merge, merge_batches
 from starloom.operators.relational import pick_per_key
 from starloom.plans.music import FACT_COLUMNS, LATEST_ORDER, PLAY_PAGE, build_fact, read_catalog
 from starloom.schemas import LISTEN_LOG, LOG_LINES, STAR
 from starloom.session import run_dir, use_utc
-from starloom.sources.files import write_parquet
+from starloom.sources.files import read_if_stored, write_parquet
 from starloom.sources.logs import split_log_lines
 
 USER_COLUMNS = ("userId", "firstName", "lastName", "gender", "level")
+_BATCH = StructField("batch", LongType())
+CANDIDATES = StructType([*(LISTEN_LOG[c] for c in dict.fromkeys([*USER_COLUMNS, *LATEST_ORDER])), _BATCH])
+
+
+def _latest_candidates(rows: DataFrame, files: int) -> DataFrame:
+    """Of each user only the latest play counts, so the merged table stays as small as the users are few."""
+    others = [c for c in CANDIDATES.names if c not in ("userId", "ts")]
+    return pick_per_key(rows, ["userId"], [*others, "ts"], LATEST_ORDER).select(*CANDIDATES.names).repartition(files)
+
+
+# The tables that grow by batches: schema, partition columns above the batch, and how merged rows are arranged.
+GROWING_TABLES: dict[str, tuple[StructType, list[str], Arrange]] = {
+    "songplays": (StructType([*STAR["songplays"], StructField("day", DateType()), _BATCH]), ["day"], DataFrame.repartition),
+    "user_candidates": (CANDIDATES, [], _latest_candidates),
+    "quarantine": (StructType([*LOG_LINES, _BATCH]), [], DataFrame.repartition),
+}
+
+
+def compact_incremental_tables(spark: SparkSession, warehouse: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files that the stream's batches left in fact, users and quarantine.
+
+    Call it when the stream has ended without an error: a batch that Spark
+    means to run again must still be one of its own.
+    """
+    newest = [read_if_stored(spark, f"{warehouse}/{name}", schema).agg(F.max("batch")).first()[0] for name, (schema, *_) in GROWING_TABLES.items()]
+    for name, (schema, partition_by, arrange) in GROWING_TABLES.items():
+        merge_batches(spark, f"{warehouse}/{name}", schema, str(max((b for b in newest if b is not None), default=0)), partition_by, arrange, target_bytes)
 
 
 def _process_batch(catalog: DataFrame, warehouse: str):
@@ -71,6 +101,8 @@ def start_incremental_load(spark: SparkSession, landing: str, catalog: DataFrame
     new files arrive.  Returns the ``StreamingQuery``.
     """
     use_utc(spark)
+    for name, (schema, _, arrange) in GROWING_TABLES.items():
+        finish_merge(spark, f"{warehouse}/{name}", schema, arrange)
     lines = (spark.readStream.schema(LOG_LINES).option("maxFilesPerTrigger", files_per_batch)
              .parquet(landing))
     return (lines.writeStream.foreachBatch(_process_batch(catalog, warehouse))
@@ -83,8 +115,7 @@ def current_fact(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def current_users(spark: SparkSession, warehouse: str) -> DataFrame:
     """Users resolved from all batches' candidates: the latest play wins."""
-    schema = StructType([LISTEN_LOG[c] for c in dict.fromkeys([*USER_COLUMNS, *LATEST_ORDER])])
-    cands = spark.read.schema(schema).parquet(f"{warehouse}/user_candidates")
+    cands = spark.read.schema(CANDIDATES).parquet(f"{warehouse}/user_candidates")
     picked = pick_per_key(cands, ["userId"], list(USER_COLUMNS[1:]), list(LATEST_ORDER))
     return picked.select(F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
                          F.col("lastName").alias("last_name"), "gender", "level")
@@ -103,4 +134,5 @@ def incremental_star_load(spark: SparkSession, source_dir: str, out_dir: str | N
     query = start_incremental_load(spark, f"{root}/log_lines.parque[t]", catalog, f"{out}/warehouse",
                                    f"{out}/checkpoint")
     query.awaitTermination()
+    compact_incremental_tables(spark, f"{out}/warehouse")
     return current_fact(spark, f"{out}/warehouse")

@@ -98,11 +98,17 @@ def test_incremental_load_restart_equals_batch(spark, odd, tmp_path):
 
     half = len(names) // 2
     land(names[:half])
-    incremental.start_incremental_load(spark, f"{landing}/*.parquet", catalog, wh, ck).awaitTermination()
+    incremental.start_incremental_load(spark, f"{landing}/*.parquet", catalog, wh, ck, files_per_batch=1).awaitTermination()
+    incremental.compact_incremental_tables(spark, wh)
     # Stopped here; more files arrive, and the stream restarts from its checkpoint.
     land(names[half:])
     incremental.start_incremental_load(spark, f"{landing}/*.parquet", catalog, wh, ck, files_per_batch=2)\
         .awaitTermination()
+    assert len(spark.read.parquet(f"{wh}/user_candidates").inputFiles()) > 2
+    incremental.compact_incremental_tables(spark, wh)
+    days = spark.read.parquet(f"{wh}/songplays").select("day").distinct().count()
+    assert len(incremental.current_fact(spark, wh).inputFiles()) == days
+    assert len(spark.read.parquet(f"{wh}/quarantine").inputFiles()) == len(spark.read.parquet(f"{wh}/user_candidates").inputFiles()) == 1
     fact, users, bad = _batch_expected(spark, lines, catalog)
     got_fact = incremental.current_fact(spark, wh)
     assert _sorted(got_fact.drop("songplay_id")) == _sorted(fact.drop("songplay_id"))
