@@ -41,9 +41,18 @@ def distribute_and_sort(
     return spark.table(table)
 
 
-def clustered(df: DataFrame, partition_key: Sequence[str], clustering: Sequence[str] = ()) -> DataFrame:
-    """Rows hash-placed by ``partition_key`` and ordered by key and clustering columns within files."""
-    return df.repartition(*partition_key).sortWithinPartitions(*partition_key, *clustering)
+def write_for_lookup(df: DataFrame, path: str, key: Sequence[str], also: Sequence[str] = (), group_bytes: int = 16 * 1024 * 1024) -> None:
+    """Store a table so that finding the rows of a key reads little of it.
+
+    Files hold ranges of ``key`` and are sorted by it, so the minima and maxima of
+    files and row groups tell where a key's rows are, and a key with very many
+    rows is spread over several tasks. The columns in ``also`` get bloom filters:
+    a search by one of them skips the row groups that lack the value.
+    """
+    writer = df.repartitionByRange(*key).sortWithinPartitions(*key).write.mode("overwrite").option("parquet.block.size", group_bytes)
+    for column in also:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option(f"parquet.bloom.filter.adaptive.enabled#{column}", "true")
+    writer.parquet(path)
 
 
 def _range_number(column: str, bounds: Sequence) -> Column:

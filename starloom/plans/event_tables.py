@@ -1,18 +1,19 @@
 """Event-log query tables: one table per access path, unique on its key.
 
 Each table is built for one question (a session's item, a user's session, a
-song's listeners).  It is unique on its key with the last write winning and
-is stored hash-placed by its partition key and sorted by its clustering
-columns, so a lookup reads few row groups.  A lookup by key is a filter on
-the grouping keys, which Catalyst pushes below the aggregation into the scan.
+song's listeners).  It is unique on its key with the last write winning and is
+stored in the order of its key, so a lookup filters the stored table and reads
+few of its row groups; the log is not read again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.layout import clustered
+from starloom.operators.layout import write_for_lookup
 from starloom.operators.relational import pick_per_key
 from starloom.plans.music import read_log
 from starloom.session import run_dir, use_utc
@@ -82,18 +83,38 @@ def consolidate_event_log(spark: SparkSession, source_dir: str, out_dir: str | N
     return read_csv_exact(spark, target, rows.schema)
 
 
+# Each query table: how it is built, its key in storage order, and other columns to search by.
+QUERY_TABLES: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str], list[str]]] = {
+    "session_items": (build_session_items, ["sessionId", "itemInSession"], []),
+    "user_sessions": (build_user_sessions, ["userId", "sessionId", "itemInSession"], ["sessionId"]),
+    "song_listeners": (build_song_listeners, ["song", "userId"], ["userId"]),
+}
+
+
+def store_query_table(log: DataFrame, name: str, root: str) -> None:
+    build, key, also = QUERY_TABLES[name]
+    write_for_lookup(build(log), f"{root}/{name}", key, also)
+
+
+def query_table(spark: SparkSession, name: str, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/{name}")
+
+
 def session_query_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the three query tables, clustered by their keys; return the session-item table."""
+    """Write the three query tables in the order of their keys; return the session-item table."""
     log = _log(spark, source_dir)
     root = out_dir or run_dir(spark, "session_tables")
-    tables = {
-        "session_items": (build_session_items(log), ["sessionId"], ["itemInSession"]),
-        "user_sessions": (build_user_sessions(log), ["userId", "sessionId"], ["itemInSession"]),
-        "song_listeners": (build_song_listeners(log), ["song"], ["userId"]),
-    }
-    for name, (df, pk, ck) in tables.items():
-        clustered(df, pk, ck).write.mode("overwrite").parquet(f"{root}/{name}")
-    return spark.read.parquet(f"{root}/session_items")
+    for name in QUERY_TABLES:
+        store_query_table(log, name, root)
+    return query_table(spark, "session_items", root)
+
+
+def _table_or_new(log: DataFrame, name: str, tables: str | None) -> DataFrame:
+    """The query table below ``tables``; without such a folder it is stored in a new one first."""
+    root = tables or run_dir(log.sparkSession, "session_tables")
+    if tables is None:
+        store_query_table(log, name, root)
+    return query_table(log.sparkSession, name, root)
 
 
 def _earliest_event(log: DataFrame, cols: list[str], named: bool = False) -> list:
@@ -105,24 +126,25 @@ def _earliest_event(log: DataFrame, cols: list[str], named: bool = False) -> lis
 
 
 def session_item(spark: SparkSession, source_dir: str, session: int | None = None,
-                 item: int | None = None) -> DataFrame:
+                 item: int | None = None, tables: str | None = None) -> DataFrame:
     """Artist, song and length at one position of one session.
 
     Without parameters the position of the first event written is asked for.
+    ``tables`` is a folder that :func:`session_query_tables` has filled.
     """
     log = _log(spark, source_dir)
     if session is None or item is None:
         session, item = _earliest_event(log, ["sessionId", "itemInSession"])
-    return lookup_session_item(build_session_items(log), session, item)
+    return lookup_session_item(_table_or_new(log, "session_items", tables), session, item)
 
 
 def session_playlist(spark: SparkSession, source_dir: str, user: str | None = None,
-                     session: int | None = None) -> DataFrame:
+                     session: int | None = None, tables: str | None = None) -> DataFrame:
     """A user's session in play order.  Defaults to the first named user's first session written."""
     log = _log(spark, source_dir)
     if user is None or session is None:
         user, session = _earliest_event(log, ["userId", "sessionId"], named=True)
-    return lookup_session_playlist(build_user_sessions(log), user, session)
+    return lookup_session_playlist(_table_or_new(log, "user_sessions", tables), user, session)
 
 
 def most_played_title(log: DataFrame) -> str | None:
@@ -131,12 +153,12 @@ def most_played_title(log: DataFrame) -> str | None:
     return row[0] if row else None
 
 
-def song_listeners(spark: SparkSession, source_dir: str, song: str | None = None) -> DataFrame:
+def song_listeners(spark: SparkSession, source_dir: str, song: str | None = None, tables: str | None = None) -> DataFrame:
     """Everyone who played a song, once each.  Defaults to the most played title."""
     log = _log(spark, source_dir)
     if song is None:
         song = most_played_title(log)
-    return lookup_song_listeners(build_song_listeners(log), song)
+    return lookup_song_listeners(_table_or_new(log, "song_listeners", tables), song)
 
 
 # ---------------------------------------------------------------- reference SQL

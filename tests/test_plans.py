@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.layout import write_for_lookup
 from starloom.plans import clickstream, event_tables, music, ssb, trips, weblog
 from util import rows_of
 
@@ -72,3 +73,36 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001, job):
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf0001):
     plan = _plan(clickstream.artist_reach_by_month(spark, sf0001))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def _rows_scanned(df) -> int:
+    """How many rows the scan hands on: those of the row groups that it could not skip."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_lookups_read_a_small_part_of_the_stored_tables(spark, sf001, tmp_path):
+    log = music.read_log(spark, f"{sf001}/listen_log.parquet")
+    for name, (build, key, also) in event_tables.QUERY_TABLES.items():
+        write_for_lookup(build(log), f"{tmp_path}/{name}", key, also, group_bytes=4096)
+    items, sessions, listeners = (event_tables.query_table(spark, name, str(tmp_path)) for name in event_tables.QUERY_TABLES)
+    event = log.where("artist is not null and userId != ''").orderBy("ts").first()
+    lookups = [
+        (items, event_tables.lookup_session_item(items, event.sessionId, event.itemInSession)),
+        (sessions, event_tables.lookup_session_playlist(sessions, event.userId, event.sessionId)),
+        (listeners, event_tables.lookup_song_listeners(listeners, event.song)),
+    ]
+    for table, found in lookups[:1] + lookups[2:]:
+        assert 0 < _rows_scanned(found) < table.count() / 10
+    rare = listeners.groupBy("userId").count().orderBy("count", "userId").first()[0]
+    assert 0 < _rows_scanned(listeners.where(F.col("userId") == rare)) < listeners.count() / 4  # by its bloom filter
+    assert lookups[1][1].count() > 0
+
+
+def test_lookup_jobs_answer_from_given_tables(spark, sf0001, tmp_path):
+    event_tables.session_query_tables(spark, sf0001, str(tmp_path))
+    for job in (event_tables.session_item, event_tables.session_playlist, event_tables.song_listeners):
+        stored = job(spark, sf0001, tables=str(tmp_path))
+        assert all(str(tmp_path) in file for file in stored.inputFiles())
+        assert sorted(rows_of(stored), key=str) == sorted(rows_of(job(spark, sf0001)), key=str)
