@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_ms_to_timestamp
@@ -106,12 +106,17 @@ def build_daily_listening(play_rows: DataFrame) -> DataFrame:
 
 
 def build_active_users(log: DataFrame) -> DataFrame:
-    active = log.where(F.col("userId") != "").select(_utc_day().alias("day"), "userId").distinct()
-    daily = active.groupBy("day").agg(F.count(F.lit(1)).alias("dau"))
-    monthly = (active.select(F.trunc("day", "month").alias("_month"), "userId").distinct()
-               .groupBy("_month").agg(F.count(F.lit(1)).alias("mau")))
-    out = daily.join(monthly, F.trunc(daily["day"], "month") == monthly["_month"])
-    return out.select("day", "dau", "mau", (F.col("dau") / F.col("mau")).alias("share"))
+    """Daily and monthly active users, from one pass over the log.
+
+    Each user has one row per month with its active days, 31 at most. Spread
+    out with a NULL for the month itself, these rows give both counts.
+    """
+    active = log.where((F.col("userId") != "") & F.col("ts").isNotNull()).select(_utc_day().alias("day"), "userId")
+    per_user = active.groupBy(F.trunc("day", "month").alias("month"), "userId").agg(F.collect_set("day").alias("days"))
+    spread = per_user.select("month", F.explode(F.concat("days", F.array(F.lit(None).cast("date")))).alias("day"))
+    counts = spread.groupBy("month", "day").agg(F.count(F.lit(1)).alias("dau"))
+    mau = F.max(F.when(F.col("day").isNull(), F.col("dau"))).over(Window.partitionBy("month"))
+    return counts.withColumn("mau", mau).where(F.col("day").isNotNull()).select("day", "dau", "mau", (F.col("dau") / F.col("mau")).alias("share"))
 
 
 def build_subscription_mix(log: DataFrame) -> DataFrame:
