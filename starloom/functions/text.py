@@ -1,4 +1,4 @@
-"""Tokens and a rule-based part-of-speech tag for them."""
+"""Tokens, words, and a part-of-speech tag for them."""
 
 from __future__ import annotations
 
@@ -20,36 +20,55 @@ def whitespace_tokens(col: str | Column) -> Column:
     return F.filter(F.split(_c(col), WHITESPACE_RUN), lambda t: t != F.lit(""))
 
 
-def capitalization_tag(token: Column) -> Column:
-    """A part-of-speech tag decided from the token's shape.
+# Signs that can stand around a word without being part of it.
+PUNCTUATION = ".,;:!?…()[]{}<>\"'`´“”„‘’«»*#_~|/\\=+-–—&%$@^"
+# What comes before a sentence's first word: a full stop, question or exclamation mark, colon or line end, and white space.
+SENTENCE_BREAK = r"(?:[.!?:…][^\p{L}\p{N}\s]*\s+|\R\s*)"
+_OPENER = "\u0002"
 
-    This stands in for a pretrained tagger: a capitalized word is a proper
-    noun (plural if it ends in 's'), digits are a cardinal number, a token
-    with no letter or digit is punctuation, anything else is a common noun.
+
+def marked_tokens(col: str | Column) -> Column:
+    """Whitespace tokens of a text, those that open a sentence with a mark before them; some may be empty (see :func:`word_of`)."""
+    text = F.ltrim(F.translate(_c(col), _OPENER, ""))
+    return F.split(F.concat(F.lit(_OPENER), F.regexp_replace(text, SENTENCE_BREAK, f" {_OPENER}")), WHITESPACE_RUN)
+
+
+def word_of(token: Column) -> tuple[Column, Column]:
+    """The word of a marked token without the punctuation around it, and whether it opens a sentence.
+
+    Punctuation alone stays as it is; the word of an empty token is empty.
     """
-    return (
-        F.when(token.rlike(r"^[0-9][0-9.,:/-]*$"), F.lit("CD"))
-        .when(~token.rlike(r"[\p{L}\p{N}]"), F.lit("."))
-        .when(token.rlike(r"^\p{Lu}\p{L}*s$") & (F.length(token) > 3), F.lit("NNPS"))
-        .when(token.rlike(r"^\p{Lu}"), F.lit("NNP"))
-        .otherwise(F.lit("NN"))
-    )
+    opens = token.startswith(_OPENER)
+    whole = F.when(opens, F.substring(token, 2, 1 << 30)).otherwise(token)
+    bare = F.btrim(whole, F.lit(PUNCTUATION))
+    return F.when(bare == "", whole).otherwise(bare), opens
+
 
+def words_in_order(col: str | Column) -> Column:
+    """The words of a text, as :func:`word_of` gives them, in an array."""
+    return F.filter(F.transform(marked_tokens(col), lambda token: word_of(token)[0]), lambda word: word != "")
 
-def tag_annotations(col: str | Column) -> Column:
-    """Annotate each whitespace token of a text.
+
+def is_capitalized(word: Column) -> Column:
+    first = F.substring(word, 1, 1)
+    return first != F.lower(first)
+
+
+def tag_words(words: Column, names: Column) -> Column:
+    """Annotate the words of a text, given the names among them in lower case.
 
     Returns ``array<struct<result string, metadata map<string,string>>>`` where
-    ``result`` is the tag and ``metadata`` holds the ``word`` and its
-    ``index`` in the text.
+    ``result`` is a Penn Treebank tag and ``metadata`` holds the ``word`` and its
+    ``index`` in the text: a number (CD), punctuation (.), a proper noun (NNP), its
+    plural (NNPS, if the singular is a name too), or else a common noun (NN).
     """
-    tokens = whitespace_tokens(col)
-    return F.transform(
-        tokens,
-        lambda t, i: F.struct(
-            capitalization_tag(t).alias("result"),
-            F.create_map(
-                F.lit("word"), t, F.lit("index"), i.cast("string")
-            ).alias("metadata"),
-        ),
-    )
+    def tag(word: Column) -> Column:
+        first, low = F.substring(word, 1, 1), F.lower(word)
+        return (F.when(first != F.upper(first), F.lit("NN"))  # most words: a small letter comes first
+                .when(is_capitalized(word), F.when(~F.array_contains(names, low), F.lit("NN"))
+                      .when(low.endswith("s") & F.array_contains(names, F.regexp_replace(low, "s$", "")), F.lit("NNPS")).otherwise(F.lit("NNP")))
+                .when(word.rlike(r"^[0-9][0-9.,:/-]*$"), F.lit("CD"))
+                .when(~word.rlike(r"[\p{L}\p{N}]"), F.lit(".")).otherwise(F.lit("NN")))
+
+    return F.transform(words, lambda w, i: F.struct(
+        tag(w).alias("result"), F.create_map(F.lit("word"), w, F.lit("index"), i.cast("string")).alias("metadata")))
