@@ -42,6 +42,17 @@ def _access_line_body() -> str:
     return f"CASE WHEN line RLIKE {pattern} THEN map({', '.join(pairs)}) END"
 
 
+# The parameters of an address: what follows the first '?', split at '&'; the first of equal names counts.
+_PAIRS = "split(substr(endpoint, instr(endpoint, '?') + 1), '&')"
+_URL_PARAMETERS = f"""CASE WHEN instr(endpoint, '?') > 0 THEN map_from_entries(transform(
+    filter({_PAIRS}, (p, i) -> array_position(transform({_PAIRS}, n -> substring_index(n, '=', 1)), substring_index(p, '=', 1)) = i + 1),
+    p -> struct(substring_index(p, '=', 1), if(instr(p, '=') > 0, substr(p, instr(p, '=') + 1), ''))))
+    ELSE map() END"""
+# The bytes of a value, written in hexadecimal part by part, so that what is no UTF-8 is seen.
+_URL_TEXT = r"""CASE WHEN value NOT RLIKE '%(?![0-9A-Fa-f]{2})' THEN try_validate_utf8(CAST(unhex(array_join(transform(
+    regexp_extract_all(translate(value, '+', ' '), '%[0-9A-Fa-f]{2}|[^%]+', 0), p -> if(startswith(p, '%'), substr(p, 2), hex(p))), '')) AS STRING)) END"""
+
+
 def sql_function_definitions() -> dict[str, str]:
     """Name -> ``(params) RETURNS type RETURN body`` of every function :func:`register_sql_functions` adds."""
     return {
@@ -51,6 +62,10 @@ def sql_function_definitions() -> dict[str, str]:
         "page_flag": "(page STRING, name STRING) RETURNS INT RETURN CAST(coalesce(page = name, false) AS INT)",
         # The fields of a Common Log Format line as text, size '-' as '0'; NULL when the line does not parse.
         "parse_access_line": f"(line STRING) RETURNS MAP<STRING, STRING> RETURN {_access_line_body()}",
+        # The parameters of a requested address by name, values as written.
+        "url_parameters": f"(endpoint STRING) RETURNS MAP<STRING, STRING> RETURN {_URL_PARAMETERS}",
+        # The text of a parameter's value: '+' is a blank and %XX a byte; NULL for a broken escape or bytes that are not UTF-8.
+        "url_text": f"(value STRING) RETURNS STRING RETURN {_URL_TEXT}",
     }
 
 

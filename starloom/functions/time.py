@@ -23,11 +23,6 @@ def epoch_ms_to_second(col: str | Column) -> Column:
     return F.date_trunc("second", F.timestamp_millis(_c(col)))
 
 
-def epoch_ms_to_rounded_seconds(col: str | Column) -> Column:
-    """Epoch milliseconds to epoch seconds, rounding half to even."""
-    return F.bround(_c(col) / F.lit(1000), 0).cast("long")
-
-
 def iso_weekday(col: str | Column) -> Column:
     """ISO day of week: Monday 1 to Sunday 7."""
     return (F.weekday(_c(col)) + 1).cast("int")

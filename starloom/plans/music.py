@@ -125,6 +125,11 @@ def build_users(log: DataFrame) -> DataFrame:
     return _user_columns(picked)
 
 
+def named_plays(log: DataFrame) -> DataFrame:
+    """Plays of users that are signed in."""
+    return log.where((F.col("page") == PLAY_PAGE) & (F.col("userId") != ""))
+
+
 def _user_columns(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
@@ -140,8 +145,7 @@ def build_users_last_event(log: DataFrame) -> DataFrame:
 
 def build_user_levels(log: DataFrame) -> DataFrame:
     """One row per distinct user, name, gender and level seen in plays."""
-    named = log.where((F.col("page") == PLAY_PAGE) & (F.col("userId") != ""))
-    return _user_columns(named).distinct()
+    return _user_columns(named_plays(log)).distinct()
 
 
 def build_time(log: DataFrame) -> DataFrame:

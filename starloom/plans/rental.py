@@ -57,13 +57,17 @@ def build_dim_movie(films: DataFrame) -> DataFrame:
     return films.select(F.col("film_id").alias("movie_key"), "title", "rating", "brand", "size", "rental_rate")
 
 
-def kept_payments(payments: DataFrame, dim_customer: DataFrame, dim_movie: DataFrame,
-                  dim_store: DataFrame) -> DataFrame:
-    """Payments whose customer, film and store are in their dimensions (semi joins)."""
-    return (payments
-            .join(dim_customer.select(F.col("customer_key").alias("customer_id")), "customer_id", "left_semi")
-            .join(dim_movie.select(F.col("movie_key").alias("film_id")), "film_id", "left_semi")
-            .join(dim_store.select(F.col("store_key").alias("store_id")), "store_id", "left_semi"))
+def kept_payments(payments: DataFrame, dim_customer: DataFrame | None, dim_movie: DataFrame | None,
+                  dim_store: DataFrame | None) -> DataFrame:
+    """Payments whose customer, film and store are in their dimensions (semi joins).
+
+    Leave out a dimension that the question joins anyway: that join drops the
+    others' payments too, so the dimension is joined once.
+    """
+    for dim, key, column in ((dim_customer, "customer_key", "customer_id"), (dim_movie, "movie_key", "film_id"), (dim_store, "store_key", "store_id")):
+        if dim is not None:
+            payments = payments.join(dim.select(F.col(key).alias(column)), column, "left_semi")
+    return payments
 
 
 def build_fact_sales(kept: DataFrame) -> DataFrame:

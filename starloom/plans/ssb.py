@@ -25,13 +25,18 @@ LINEORDER_COLUMNS = (
 )
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """As many buckets as the session has shuffle partitions, within the number that Spark allows."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000")))
+
+
 def lay_out(spark: SparkSession, tables: dict[str, DataFrame], root: str, database: str,
             buckets: int | None = None, plain_copies: bool = True) -> dict[str, DataFrame]:
     """Write the laid-out tables (bucketed, sorted) and, optionally, plain copies for comparison.
 
-    There are as many buckets as the session has shuffle partitions, unless ``buckets`` is given.
+    There are :func:`bucket_count` buckets, unless ``buckets`` is given.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or bucket_count(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     out = {
         "lineorder": distribute_and_sort(tables["lineorder"], spark, f"{database}.lineorder",

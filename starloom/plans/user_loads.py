@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.rewrite import discard_replacement, finish_replacement, partition_folder, replace_folders
-from starloom.plans.music import build_user_levels, read_catalog, read_log
+from starloom.plans.music import named_plays, read_catalog, read_log
 from starloom.plans.star_loads import load_warehouse
 from starloom.schemas import LISTEN_LOG_WITH_FILE, SONGPLAYS, USERS
 from starloom.session import run_dir, use_utc
@@ -21,17 +21,20 @@ UPDATE_MODES = {"insert": "append", "overwrite": "truncate"}
 
 
 def load_users_by_month(spark: SparkSession, log: DataFrame, table: str, update_mode: str = "insert") -> DataFrame:
-    """Load the distinct listeners of each month's delivery into ``table``, month after month.
+    """Load the distinct listeners of each month's delivery into ``table``, all months in one pass.
 
     A row belongs to the ``yyyy/mm`` folder of its ``file_name``. ``insert``
     appends, so a listener found in three months is stored three times;
     ``overwrite`` empties the table before each month.
     """
     mode = UPDATE_MODES[update_mode]
-    folder = F.regexp_extract("file_name", r"(\d{4}/\d{2})/[^/]*$", 1)
-    months = [r[0] for r in log.select(folder.alias("m")).where("m != ''").distinct().orderBy("m").collect()]  # one row a month
-    for month in months:
-        load_dimension(spark, table, build_user_levels(log.where(folder == month)), mode)
+    delivered = log.withColumn("delivery", F.regexp_extract("file_name", r"(\d{4}/\d{2})/[^/]*$", 1)).where("delivery != ''")
+    if mode == "truncate":  # every delivery empties the table, so only the last one's rows can remain
+        last = delivered.agg(F.max("delivery")).first()[0]
+        delivered = delivered.where(F.col("delivery") == last)
+    listeners = named_plays(delivered).select(
+        "delivery", F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender", "level")
+    load_dimension(spark, table, listeners.distinct().drop("delivery"), mode)
     return spark.table(table)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.sql import register_sql_functions
 from starloom.functions.weblog import access_log_fields
 from starloom.operators.relational import top_k
 from starloom.operators.windows import previous_row, running_marker_count
@@ -105,6 +106,20 @@ def host_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_host_visits(parsed_requests(_lines(spark, source_dir)))
 
 
+SEARCH_TERMS = """
+WITH searches AS (
+    SELECT host, try_element_at(url_parameters(endpoint), 'q') AS q FROM {requests} WHERE startswith(endpoint, '/search?')
+), terms AS (SELECT host, lower(trim(url_text(q))) AS term FROM searches WHERE q IS NOT NULL)
+SELECT term, count(*) AS searches, count(DISTINCT host) AS hosts FROM terms WHERE term IS NULL OR term != '' GROUP BY term
+"""
+
+
+def search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What visitors search for, by searches and by hosts that made them; NULL stands for terms that cannot be decoded."""
+    register_sql_functions(spark)
+    return spark.sql(SEARCH_TERMS, requests=parsed_requests(_lines(spark, source_dir)))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _CLF = (r'^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}) ([+-]\d{4})\] '

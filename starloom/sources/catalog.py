@@ -45,12 +45,6 @@ def replace_table_as(df: DataFrame, table: str, location: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
-def table_columns(spark: SparkSession, table: str) -> DataFrame:
-    """``(column_name, data_type)`` of a catalog table, from metadata only."""
-    rows = [(c.name, c.dataType) for c in spark.catalog.listColumns(table)]
-    return spark.createDataFrame(rows, "column_name string, data_type string")
-
-
 def sql_over_view(df: DataFrame, name: str, query: str) -> DataFrame:
     """Name a DataFrame as a temporary view and run SQL over it."""
     df.createOrReplaceTempView(name)

@@ -35,11 +35,6 @@ def read_json(spark: SparkSession, paths: str | Sequence[str], schema: StructTyp
     return reader.json(paths if isinstance(paths, str) else list(paths))
 
 
-def with_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
-    """Add the path of the file each row was read from (file sources only)."""
-    return df.withColumn(name, F.col("_metadata.file_path"))
-
-
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None,
              sep: str = ",", header: bool = True, infer: bool = False, multiline: bool = False) -> DataFrame:
     """Delimited text with a separator and optional header.
@@ -58,12 +53,6 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
-def read_delimited_parts(spark: SparkSession, prefix: str, schema: StructType, sep: str = ",",
-                         header: bool = False) -> DataFrame:
-    """Every part file sharing a key prefix, loaded in parallel (one task per part)."""
-    return read_csv(spark, prefix + "*", schema=schema, sep=sep, header=header)
-
-
 def read_text(spark: SparkSession, paths: str | Sequence[str], line_end: str | None = None) -> DataFrame:
     """One row per line in a ``value`` column; gzip included. Any usual line end counts unless one is given."""
     return spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep=line_end)
@@ -151,8 +140,3 @@ def read_csv_exact(spark: SparkSession, paths: str | Sequence[str], schema: Stru
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(paths if isinstance(paths, str) else list(paths)))
     return _texts_replaced(rows, r"^\\(\\+N)\z", "$1")
-
-
-def rows_from_values(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """Literal rows as a table, such as a small lookup typed in a pipeline."""
-    return spark.createDataFrame(list(rows), schema)

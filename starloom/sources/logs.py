@@ -11,7 +11,8 @@ from starloom.schemas import LISTEN_LOG
 STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _is_one_object(text: Column, parsed: Column) -> Column:
+def is_one_object(text: Column, parsed: Column) -> Column:
+    """Whether a text, whose ``try_parse_json`` is ``parsed``, is exactly one JSON object."""
     # Wrapping the text in [] and counting elements rejects content after the object.
     return (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & F.schema_of_variant(parsed).startswith("OBJECT")
 
@@ -42,7 +43,7 @@ def parse_json_line(value: str | Column, schema: StructType = LISTEN_LOG) -> tup
         return F.coalesce(text.try_cast(f.dataType), text.try_cast("double").try_cast(f.dataType)).alias(f.name)
 
     parsed = F.try_parse_json(v)
-    good = _is_one_object(v, parsed)
+    good = is_one_object(v, parsed)
     for name in numeric:
         good = good & _is_number_or_null(parsed, f"$.{name}")
     return F.struct(*map(field, schema.fields)), F.coalesce(good, F.lit(False))
@@ -73,7 +74,7 @@ def map_json_line(value: str | Column, schema: StructType, paths: dict[str, str]
     """
     v = F.col(value) if isinstance(value, str) else value
     parsed = F.try_parse_json(v)
-    good, fields = _is_one_object(v, parsed), []
+    good, fields = is_one_object(v, parsed), []
     for f in schema.fields:
         path = (paths or {}).get(f.name, f"$.{f.name}")
         found = F.try_variant_get(parsed, path, f.dataType.simpleString())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.codes import round_cents, visa_category
 from starloom.functions.text import whitespace_tokens
-from starloom.functions.time import date_key, iso_weekday, sas_date
+from starloom.functions.time import date_key, iso_weekday, monday_zero_weekday, sas_date, sunday_zero_weekday
 from starloom.functions.weblog import access_log_fields
 from starloom.operators import olap
 from starloom.operators.keys import dense_index, number_within_key
@@ -430,3 +430,9 @@ def test_repeat_listeners_need_two_distinct_days(spark):
     got = {(r.song, r.artist): (r.listeners, r.repeat_listeners)
            for r in clickstream.build_repeat_listeners_by_song(df).collect()}
     assert got == {("S", "A"): (2, 1), ("S", "B"): (1, 1)}
+
+
+def test_weekday_numberings(spark):
+    row = spark.sql("SELECT DATE'2025-06-01' AS sunday, DATE'2025-06-02' AS monday, CAST(NULL AS DATE) AS none").select(
+        *[f(c) for f in (iso_weekday, monday_zero_weekday, sunday_zero_weekday) for c in ("sunday", "monday", "none")]).first()
+    assert tuple(row) == (7, 1, None, 6, 0, None, 0, 1, None)

@@ -106,3 +106,13 @@ def test_lookup_jobs_answer_from_given_tables(spark, sf0001, tmp_path):
         stored = job(spark, sf0001, tables=str(tmp_path))
         assert all(str(tmp_path) in file for file in stored.inputFiles())
         assert sorted(rows_of(stored), key=str) == sorted(rows_of(job(spark, sf0001)), key=str)
+
+
+def test_buckets_stay_within_the_number_that_spark_allows(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "204800")
+    try:
+        assert ssb.bucket_count(spark) == 100_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert ssb.bucket_count(spark) == int(before)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
+from urllib.parse import unquote_to_bytes
 
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import register_sql_functions
 from starloom.functions.weblog import access_log_fields
-from starloom.plans import clickstream, music
+from starloom.plans import clickstream, music, weblog
 
 
 def _plan(df) -> str:
@@ -56,3 +58,35 @@ def test_parse_access_line_matches_the_typed_parser(spark, sf0001):
     one = spark.sql("""SELECT parse_access_line('h1 - - [01/Jul/1995:00:00:01 -0400] "GET /a HTTP/1.0" 304 -') AS m""")
     m = one.first().m
     assert m["date_time"] == "01/Jul/1995:00:00:01 -0400" and m["content_size"] == "0" and m["protocol"] == "HTTP/1.0"
+
+
+def _term(value):
+    """The decoded search term by plain Python; None if it cannot be decoded."""
+    if re.search("%(?![0-9A-Fa-f]{2})", value):
+        return None
+    try:
+        return unquote_to_bytes(value.replace("+", " ")).decode().strip(" ").lower()
+    except UnicodeDecodeError:
+        return None
+
+
+def test_search_terms_equal_plain_python(spark, sf001):
+    wanted = {}
+    for r in weblog.parsed_requests(spark.read.parquet(f"{sf001}/access_log.parquet")).collect():
+        if r.endpoint.startswith("/search?"):
+            pairs = [p.partition("=") for p in r.endpoint[8:].split("&")]
+            q = next((value for name, _, value in pairs if name == "q"), None)
+            if q is not None and _term(q) != "":
+                wanted.setdefault(_term(q), []).append(r.host)
+    assert len(wanted) > 1
+    found = {r.term: (r.searches, r.hosts) for r in weblog.search_terms(spark, sf001).collect()}
+    assert found == {term: (len(hosts), len(set(hosts))) for term, hosts in wanted.items()}
+
+
+def test_odd_addresses(spark):
+    register_sql_functions(spark)
+    cases = {"caf%C3%A9": "café", "a+b%20": "a b ", "%G1": None, "%+1": None, "50%": None, "%FF": None, "": "", "é=%3D": "é==", "%EF%BF%BD": "\ufffd"}
+    rows = spark.createDataFrame([(v,) for v in cases], "v string").selectExpr("v", "url_text(v) AS t").collect()
+    assert {r.v: r.t for r in rows} == cases
+    row = spark.sql("SELECT url_parameters('/s?q=1&q=2&x&=y&a=b=c') AS a, url_parameters('/s') AS b, url_parameters('/s?') AS c").first()
+    assert row.a == {"q": "1", "x": "", "": "y", "a": "b=c"} and row.b == {} and row.c == {"": ""}
