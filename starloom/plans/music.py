@@ -120,8 +120,7 @@ def build_missed_songs(play_rows: DataFrame, catalog: DataFrame, max_gap: float
 
 def build_users(log: DataFrame) -> DataFrame:
     """Users: each user's attributes at their latest play (ts, then session, then item)."""
-    named = log.where((F.col("page") == PLAY_PAGE) & (F.col("userId") != ""))
-    picked = pick_per_key(named, ["userId"], ["firstName", "lastName", "gender", "level"], LATEST_ORDER)
+    picked = pick_per_key(named_plays(log), ["userId"], ["firstName", "lastName", "gender", "level"], LATEST_ORDER)
     return _user_columns(picked)
 
 
