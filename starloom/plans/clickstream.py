@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import epoch_ms_to_timestamp
 from starloom.operators.relational import pick_per_key, rows_equal_to_max, top_k_per_group
 from starloom.operators.windows import running_marker_count
-from starloom.plans.music import LATEST_ORDER, PLAY_PAGE, plays, read_log
+from starloom.plans.music import LATEST_ORDER, PLAY_PAGE, distinct_events, plays, read_log
 from starloom.session import read_table, use_utc
 
 HOME_PAGE = "Home"
@@ -62,7 +62,7 @@ def build_plays_between_home_visits(log: DataFrame, newest_first: bool = False)
     left out.  The stretch number is a running count of Home rows, computed
     per user in time buckets so that a heavy user is spread over many tasks.
     """
-    rows = log.where(F.col("userId") != "").distinct().select("userId", "ts", "page")
+    rows = distinct_events(log.where(F.col("userId") != "")).select("userId", "ts", "page")
     marked = running_marker_count(rows, ["userId"], "ts", F.col("page") == HOME_PAGE, "stretch",
                                   newest_first=newest_first, bucket_ms=STRETCH_BUCKET_MS)
     per_stretch = (marked.where(F.col("page") == PLAY_PAGE).groupBy("userId", "stretch")
@@ -126,7 +126,7 @@ def build_subscription_mix(log: DataFrame) -> DataFrame:
     the distinct counts become sums in a second partial aggregate instead of
     an ``Expand`` that copies every row once per distinct count.
     """
-    rows = log.where(F.col("userId") != "").distinct()
+    rows = distinct_events(log.where(F.col("userId") != ""))
     play = F.col("page") == PLAY_PAGE
     per_user = rows.groupBy(F.trunc(_utc_day(), "month").alias("month"), "userId").agg(
         F.max((play & (F.col("level") == "paid")).cast("int")).alias("paid"),
@@ -180,7 +180,7 @@ def build_key_skew_profile(log: DataFrame, key: str = "userId", fraction: float
 
 
 def build_log_time_span(log: DataFrame) -> DataFrame:
-    rows = log.distinct()
+    rows = distinct_events(log)
     play = F.col("page") == PLAY_PAGE
     return rows.agg(
         epoch_ms_to_timestamp(F.min("ts")).alias("first_ts"), epoch_ms_to_timestamp(F.max("ts")).alias("last_ts"),
@@ -189,7 +189,7 @@ def build_log_time_span(log: DataFrame) -> DataFrame:
 
 def build_log_time_span_by_month(log: DataFrame) -> DataFrame:
     """Per UTC month: first and last event, plays and listening hours (exact repeats once)."""
-    rows = log.distinct()
+    rows = distinct_events(log)
     play = F.col("page") == PLAY_PAGE
     return rows.groupBy(F.trunc(_utc_day(), "month").alias("month")).agg(
         epoch_ms_to_timestamp(F.min("ts")).alias("first_ts"), epoch_ms_to_timestamp(F.max("ts")).alias("last_ts"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import epoch_ms_to_timestamp
 from starloom.operators.windows import previous_row, running_marker_count
 from starloom.plans.clickstream import ADVERT_PAGE, CANCEL_PAGE, STRETCH_BUCKET_MS, UPGRADE_PAGE
-from starloom.plans.music import PLAY_PAGE, plays, read_log
+from starloom.plans.music import PLAY_PAGE, distinct_events, plays, read_log
 from starloom.session import run_dir, use_utc
 from starloom.sources.catalog import sql_over_view
 from starloom.sources.files import write_partitioned
@@ -37,7 +37,7 @@ def build_churn_signals(log: DataFrame) -> DataFrame:
     page = F.col("page")
     left = F.max(F.when(page.isin(DOWNGRADE_PAGE, CANCEL_PAGE), F.col("ts")))
     back = F.max(F.when(page == UPGRADE_PAGE, F.col("ts")))
-    return (log.where(F.col("userId") != "").distinct()
+    return (distinct_events(log.where(F.col("userId") != ""))
             .groupBy(F.col("userId").alias("user_id"), _month().alias("month")).agg(
                 F.count_if(page == PLAY_PAGE).alias("plays"), F.count_if(page == THUMBS_DOWN_PAGE).alias("thumbs_down"),
                 F.count_if(page == ADVERT_PAGE).alias("adverts"),
@@ -46,7 +46,7 @@ def build_churn_signals(log: DataFrame) -> DataFrame:
 
 def build_downgrade_phases(log: DataFrame) -> DataFrame:
     """Listening per user between downgrades; phase 0 follows the last one, higher phases are earlier."""
-    rows = log.where(F.col("userId") != "").distinct().select("userId", "ts", "page")
+    rows = distinct_events(log.where(F.col("userId") != "")).select("userId", "ts", "page")
     marked = running_marker_count(rows, ["userId"], "ts", F.col("page") == DOWNGRADE_PAGE, "phase",
                                   newest_first=True, bucket_ms=STRETCH_BUCKET_MS)
     return marked.groupBy(F.col("userId").alias("user_id"), "phase").agg(
