@@ -45,3 +45,13 @@ def test_whole_rows_are_dealt_to_tasks_before_repeats_are_looked_for(spark):
     distinct = music.plays(log)
     assert distinct.count() == 4
     assert "Aggregate" not in _plan(distinct).split("Exchange", 1)[1]
+
+
+def test_plays_are_multiplied_by_equal_titles_only_after_the_last_shuffle(spark, without_broadcast):
+    log = _plays(spark, {"song": "Rain", "artist": "Two"}, {"song": "Rain", "artist": "None"}, {"song": None, "artist": "Two"})
+    catalog = _songs(spark, ("s1", "Rain", "a1", "Two"), ("s2", "Rain", "a2", "Two"), ("s3", "Rain", "a3", "Other"))
+    fact = music.build_fact_by_name(music.plays(log), catalog)
+    assert re.findall(r"Join \[(\w+)#", _plan(fact)) == ["song", "artist"]  # the upper join comes last
+    found = sorted((r.song_id or "", r.artist_id or "") for r in fact.collect())
+    assert found == sorted([(s, a) for s in ("s1", "s2", "s3") for a in ("a1", "a2", "")] + [("", "a1"), ("", "a2")])
+    assert fact.select("songplay_id").distinct().count() == len(found)
