@@ -55,3 +55,11 @@ def test_plays_are_multiplied_by_equal_titles_only_after_the_last_shuffle(spark,
     found = sorted((r.song_id or "", r.artist_id or "") for r in fact.collect())
     assert found == sorted([(s, a) for s in ("s1", "s2", "s3") for a in ("a1", "a2", "")] + [("", "a1"), ("", "a2")])
     assert fact.select("songplay_id").distinct().count() == len(found)
+
+
+def test_small_folders_are_dealt_to_many_tasks(spark, tmp_path):
+    catalog = _songs(spark, *[(f"s{i}", "Rain", f"a{i}", "Two") for i in range(40)])
+    paths = star_loads.write_song_tables(catalog.fillna({"year": 0}), str(tmp_path))
+    files = [name for _, _, names in os.walk(paths["songs"]) for name in names if name.startswith("part-")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 4
+    assert spark.read.parquet(paths["songs"]).count() == 40
