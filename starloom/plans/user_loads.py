@@ -71,6 +71,7 @@ def erase_from_table(users: DataFrame, path: str, schema: StructType, user_colum
     loses nothing: the next run completes the replacement before its own work.
     """
     spark = users.sparkSession
+    users = F.broadcast(users)  # a request names few users; the tables are not shuffled to find them
     finish_replacement(spark, path, schema, write_parquet)
     table = _stored(spark, path, schema).withColumn("_folder", partition_folder(partition_by))
     named = table[user_column] == users["user"]

@@ -63,3 +63,15 @@ def test_small_folders_are_dealt_to_many_tasks(spark, tmp_path):
     files = [name for _, _, names in os.walk(paths["songs"]) for name in names if name.startswith("part-")]
     assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 4
     assert spark.read.parquet(paths["songs"]).count() == 40
+
+
+def test_erasing_users_does_not_shuffle_the_table(spark, tmp_path, monkeypatch):
+    kept = []
+    replace = user_loads.replace_folders
+    monkeypatch.setattr(user_loads, "replace_folders", lambda rows, *rest: (kept.append(_plan(rows)), replace(rows, *rest)))
+    path = f"{tmp_path}/staging_events"
+    _plays(spark, {"userId": "5"}, {"userId": "6"}, {"userId": "5"}).write.parquet(path)
+    users = spark.createDataFrame([("5",)], "user string")
+    assert user_loads.erase_from_table(users, path, LISTEN_LOG_WITH_FILE, "userId") == 2
+    assert "BroadcastHashJoin" in kept[0] and "hashpartitioning" not in kept[0]
+    assert [r.userId for r in spark.read.parquet(path).select(F.col("userId")).collect()] == ["6"]
