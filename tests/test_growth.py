@@ -10,7 +10,7 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import music, star_loads, user_loads
+from starloom.plans import clickstream, music, star_loads, user_loads
 from starloom.schemas import LISTEN_LOG_WITH_FILE, SONG_CATALOG
 
 
@@ -47,6 +47,21 @@ def test_whole_rows_are_dealt_to_tasks_before_repeats_are_looked_for(spark):
     assert "Aggregate" not in _plan(distinct).split("Exchange", 1)[1]
 
 
+def test_only_the_columns_in_use_are_sent_and_held_to_find_repeats(spark, without_broadcast):
+    log = _plays(spark, {"song": "A"}, {"song": "A"}, {"song": "B"}, {"firstName": "A"}, {"lastName": "A"})
+    hours = clickstream.build_plays_per_hour(music.plays(log))
+    assert "userAgent" not in _plan(hours).rsplit("Exchange", 1)[0]
+    assert [r.plays for r in hours.collect()] == [4]
+
+
+def test_a_fact_sends_no_columns_besides_its_own(spark, without_broadcast):
+    log = _plays(spark, {"song": "A"}, {"song": "A"}, {"song": "B"}, {"firstName": "A"}, {"lastName": "A"})
+    fact = music.build_fact(music.keyed_plays(log), _songs(spark, ("s1", "A", "a1", "Two")))
+    assert "firstName" not in _plan(fact).split("Exchange hashpartitioning(sessionId", 1)[0]
+    whole = music.build_fact(music.plays(log), _songs(spark, ("s1", "A", "a1", "Two")))
+    assert sorted(fact.collect()) == sorted(whole.collect()) and fact.count() == 4
+
+
 def test_plays_are_multiplied_by_equal_titles_only_after_the_last_shuffle(spark, without_broadcast):
     log = _plays(spark, {"song": "Rain", "artist": "Two"}, {"song": "Rain", "artist": "None"}, {"song": None, "artist": "Two"})
     catalog = _songs(spark, ("s1", "Rain", "a1", "Two"), ("s2", "Rain", "a2", "Two"), ("s3", "Rain", "a3", "Other"))
