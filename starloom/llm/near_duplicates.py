@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_roots
-from starloom.llm.tables import stored
+from starloom.llm.tables import bound_batches, stored
 from starloom.llm.words import find_words, folded, mixed, shingles, span_hashes, text_runs
 from starloom.session import read_table
 
@@ -191,6 +191,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     an id have no links and their own group. Rows that repeat an id count as
     copies. Other columns play no part.
     """
+    bound_batches(docs.sparkSession)
     length = prefix_length(similarity)
 
     @F.arrow_udf("struct<high:bigint,low:bigint,prefixes:array<bigint>>")

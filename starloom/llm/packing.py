@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.token_files import END_ID, library_encoder
-from starloom.llm.words import find_words, text_runs
+from starloom.llm.words import ENCODED_BYTES, find_words, text_runs
 from starloom.session import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -179,7 +179,7 @@ def _packer(tokenizer_json: str, end_id: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, portion, next_id = library_encoder(tokenizer_json, find_words), _Portion(), TaskContext.get().partitionId() << 33
         for batch in batches:
-            for texts in text_runs(batch.column(1)):
+            for texts in text_runs(batch.column(1), ENCODED_BYTES):
                 ids, bounds = encoder(texts)
                 n = np.diff(bounds) + 1
                 doc = batch.column(0)[texts.first:texts.first + len(n)]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.tables import stored
+from starloom.llm.tables import bound_batches, stored
 from starloom.llm.words import Texts, Words, find_words, mixed, span_hashes, text_runs
 from starloom.session import read_table
 
@@ -211,6 +211,7 @@ def remove_repeated_passages(docs: DataFrame, into: str = "repeats") -> DataFram
     their text; rows that repeat an id lose the same passages. Repeats within
     one document stay. A column called ``into`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     key = "document of the matches"
     text = F.col("text").cast("string")
     cores = stored(cores_with_words_beside(docs.select(F.col("doc_id").cast("bigint"), text.alias("text")).where("doc_id is not null")), "repeated-passages")

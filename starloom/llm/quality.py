@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.tables import bound_batches
 from starloom.llm.words import Texts, find_words, folded, mixed, shingles, span_hashes, text_runs
 from starloom.session import read_table
 
@@ -168,6 +169,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", into:
     in repeated windows, or its score is below ``LEAST_SCORE``. ``into``
     replaces a column of that name.
     """
+    bound_batches(docs.sparkSession)
     ratios = log_ratios(trusted, docs, text)
     measured = docs.withColumn(into, quality_measures(F.col(text), ratios))
     m = F.col(into)

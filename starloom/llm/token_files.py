@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm.pieces import PieceEncoder, find_pieces
-from starloom.llm.words import text_runs
+from starloom.llm.words import ENCODED_BYTES, text_runs
 from starloom.session import read_table, run_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -109,7 +109,7 @@ def _packed(tokenizer_json: str, end_id: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, block = library_encoder(tokenizer_json), 0
         for batch in batches:
-            for texts in text_runs(batch.column(1)):
+            for texts in text_runs(batch.column(1), ENCODED_BYTES):
                 ids, bounds = encoder(texts)
                 rows = len(bounds) - 1
                 ids = np.insert(ids, bounds[1:], end_id)

@@ -14,8 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Texts are handled in runs of about this many bytes, which bounds a task's memory.
-RUN_BYTES = 2_000_000
+#: Texts are handled in runs of about this many bytes, which bounds a task's memory: hashing takes some 40 times as much.
+RUN_BYTES = 500_000
+#: Encoders take longer runs, since they encode a piece once in each.
+ENCODED_BYTES = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _UNBASE = pow(_BASE, -1, 1 << 64)

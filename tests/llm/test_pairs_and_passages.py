@@ -1,10 +1,15 @@
 """Near-duplicate groups and repeated passages against brute force on small made-up texts."""
 
 import random
+import tracemalloc
+
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_roots
 from starloom.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, prefix_length
-from starloom.llm.passages import drop_repeated_passages, remove_repeated_passages
+from starloom.llm.passages import chunk_digests, drop_repeated_passages, remove_repeated_passages
+from starloom.llm.tables import bound_batches
 
 WORDS = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "r", "st", "l")]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, links long, passages string"
@@ -112,3 +117,20 @@ def test_passages_of_little_more_than_the_least_length_go_whole(spark):
     for i, text in texts:
         cut = [(text[p.start:p.start + p.length], p.words, p.first_doc_id) for p in rows[i].passages]
         assert cut == ([(passages[i], len(passages[i].split()), i - 1000)] if i in passages else [])
+
+
+def test_hashing_a_large_batch_takes_little_memory():
+    rng = random.Random(4)
+    texts = pa.array([" ".join(prose(rng, 500)) for _ in range(2500)])
+    tracemalloc.start()
+    chunk_digests(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000 and texts.nbytes > 5_000_000
+
+
+def test_long_texts_reach_the_workers_in_several_batches(spark):
+    bound_batches(spark)
+    rows = F.arrow_udf(lambda column: pa.array([len(column)] * len(column), pa.int32()), "int")
+    long_texts = spark.range(0, 600, 1, 1).select(F.repeat(F.col("id").cast("string"), 20_000).alias("text"))
+    assert long_texts.select(rows("text").alias("n")).agg(F.max("n")).first()[0] < 600
