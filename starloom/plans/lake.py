@@ -14,7 +14,7 @@ from starloom.schemas import (
     ACCESS_LOG, ARRIVALS, CITY_DEMOGRAPHICS, CONTINENTS, COUNTRY_CODES, LISTEN_LOG_WITH_FILE, SONG_CATALOG, STATIONS, TRIPS,
 )
 from starloom.session import use_utc
-from starloom.sources.files import read_csv_exact, read_json, read_text, write_parquet
+from starloom.sources.files import COMPACT, read_csv_exact, read_json, read_text, write_parquet
 
 
 def _lines(spark: SparkSession, path: str, _: StructType) -> DataFrame:
@@ -41,7 +41,7 @@ def load_lake(spark: SparkSession, raw: str, lake: str) -> dict[str, DataFrame]:
     """Read the raw files below ``raw`` with their declared schemas and store each source as Parquet below ``lake``."""
     use_utc(spark)
     for table, (files, schema, read) in RAW_SOURCES.items():
-        write_parquet(read(spark, f"{raw}/{files}", schema), f"{lake}/{table}")
+        write_parquet(read(spark, f"{raw}/{files}", schema), f"{lake}/{table}", compression=COMPACT)
     return {table: spark.read.schema(schema).parquet(f"{lake}/{table}") for table, (_, schema, _) in RAW_SOURCES.items()}
 
 
