@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom.sources.files import COMPACT, write_parquet
+
 
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -65,7 +67,7 @@ def swap_table(spark: SparkSession, table: str, df: DataFrame, root: str, versio
     never a half-written one.
     """
     location = f"{root.rstrip('/')}/{table.split('.')[-1]}/{version}"
-    df.write.mode("errorifexists").parquet(location)
+    write_parquet(df, location, mode="errorifexists", compression=COMPACT)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.catalog.refreshTable(table)

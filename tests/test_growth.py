@@ -10,8 +10,9 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import clickstream, music, star_loads, user_loads
+from starloom.plans import clickstream, lake, music, star_loads, user_loads
 from starloom.schemas import LISTEN_LOG_WITH_FILE, SONG_CATALOG
+from starloom.sources import catalog
 
 
 @pytest.fixture
@@ -90,3 +91,25 @@ def test_erasing_users_does_not_shuffle_the_table(spark, tmp_path, monkeypatch):
     assert user_loads.erase_from_table(users, path, LISTEN_LOG_WITH_FILE, "userId") == 2
     assert "BroadcastHashJoin" in kept[0] and "hashpartitioning" not in kept[0]
     assert [r.userId for r in spark.read.parquet(path).select(F.col("userId")).collect()] == ["6"]
+
+
+def _compact(df) -> bool:
+    return all(".zstd." in file for file in df.inputFiles())
+
+
+def test_a_warehouse_load_stores_compact_files(spark, tmp_path):
+    paths = star_loads.load_warehouse(spark, _plays(spark, {"song": "A"}), _songs(spark, ("s1", "A", "a1", "Two")), str(tmp_path))
+    assert len(paths) == 7 and all(_compact(spark.read.parquet(path)) for path in paths.values())
+
+
+def test_a_replaced_table_has_compact_files(spark, tmp_path):
+    swapped = catalog.swap_table(spark, "compact_songs", _songs(spark, ("s1", "A", "a1", "Two")), str(tmp_path), "1")
+    assert _compact(swapped) and swapped.count() == 1
+    spark.sql("DROP TABLE compact_songs")
+
+
+def test_the_lake_has_compact_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake, "RAW_SOURCES", {"song_catalog": lake.RAW_SOURCES["song_catalog"]})
+    _songs(spark, ("s1", "A", "a1", "Two")).write.json(f"{tmp_path}/raw/song_catalog")
+    loaded = lake.load_lake(spark, f"{tmp_path}/raw", f"{tmp_path}/lake")["song_catalog"]
+    assert _compact(loaded) and loaded.count() == 1
